@@ -9,14 +9,20 @@ JVM-side expression.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pricewatch.functions.expressions import horner
 
+# The UDFs below travel to the Python workers by value, so executors need
+# only NumPy and pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def normal_sf(z: float) -> float:
     """Upper tail of the standard normal distribution."""

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from pricewatch import config
 from pricewatch.operators.quantiles import exact_quantiles
+from pricewatch.sources.storage import cut_lineage
 
 
 def normalize_name(name: str) -> str:
@@ -251,7 +252,7 @@ def clean_listings(df: DataFrame, as_of_year: int = config.AS_OF_YEAR,
     modes = ModeImputer.fit(filled, text)
     imputed = modes.transform(medians.transform(filled))
     record("impute", n0, n0)
-    deduped = drop_duplicate_rows(imputed).persist(StorageLevel.MEMORY_AND_DISK)
+    deduped = cut_lineage(drop_duplicate_rows(imputed))
     n1 = deduped.count()
     record("drop_duplicates", n0, n1)
     base.unpersist()
@@ -262,7 +263,7 @@ def clean_listings(df: DataFrame, as_of_year: int = config.AS_OF_YEAR,
     typed = coerce_types(survivors)
     record("coerce_types", n2, n2)
     ruled, rules = apply_business_rules(typed, as_of_year)
-    ruled = ruled.persist(StorageLevel.MEMORY_AND_DISK)
+    ruled = cut_lineage(ruled)
     n3 = ruled.count()
     record("business_rules", n2, n3)
     step_df = spark.createDataFrame(steps, "step int, name string, rows_before bigint, rows_after bigint, "

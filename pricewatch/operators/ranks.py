@@ -32,3 +32,35 @@ def global_row_number(df: DataFrame, order: list[Column | str], name: str = "row
     return (ranged.withColumn(name, (F.row_number().over(w) + F.element_at(offset_arr, F.col("_pid") + 1))
                               .cast("long"))
             .drop("_pid"))
+
+
+def prefix_sums(df: DataFrame, keys: list[str], order_col: str, sum_cols: list[str], buckets: int = 64,
+                broadcast_limit: int = 200_000) -> DataFrame:
+    """Running sums of ``sum_cols`` in ascending ``order_col`` within each key, plus the next value.
+
+    Rows are spread over ``buckets`` value ranges per key (approximate
+    quantiles of the key's values), bucket totals become offsets through a
+    window over the small bucket table, and the running sums are finished by a
+    window inside each (key, bucket).  No task holds a whole key.  Adds
+    ``cum_<col>`` for each summed column and ``next_value`` (null for the last).
+    """
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = df.groupBy(*keys).agg(F.percentile_approx(order_col, probs, 10_000).alias("_bounds"))
+    n_keys = bounds.count()
+    hinted = F.broadcast(bounds) if n_keys <= broadcast_limit else bounds
+    order = F.col(order_col)
+    placed = df.join(hinted, keys).withColumn("_b", F.size(F.filter("_bounds", lambda x: x < order))).drop("_bounds")
+    totals = placed.groupBy(*keys, "_b").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols],
+                                             F.min(order_col).alias("_bmin"))
+    wb = Window.partitionBy(*keys).orderBy("_b")
+    before = wb.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, "_b", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}")
+                                           for c in sum_cols],
+                            F.lead("_bmin").over(wb).alias("_next_bucket_min"))
+    hinted_off = F.broadcast(offsets) if n_keys * buckets <= broadcast_limit else offsets
+    w = Window.partitionBy(*keys, "_b").orderBy(order_col)
+    running = w.rowsBetween(Window.unboundedPreceding, 0)
+    out = placed.join(hinted_off, keys + ["_b"])
+    return out.select(*df.columns,
+                      *[(F.col(f"_o_{c}") + F.sum(c).over(running)).alias(f"cum_{c}") for c in sum_cols],
+                      F.coalesce(F.lead(order_col).over(w), F.col("_next_bucket_min")).alias("next_value"))

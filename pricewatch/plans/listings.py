@@ -122,8 +122,37 @@ def business_rules_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+_CLEANED: dict[tuple, C.CleaningResult] = {}
+
+
+def _table_version(spark: SparkSession, path: str) -> tuple:
+    """Length and modification time of a table's files, so a changed table is cleaned afresh."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(hpath)
+    return int(summary.getLength()), int(summary.getFileCount()), int(fs.getFileStatus(hpath).getModificationTime())
+
+
 def cleaning(spark: SparkSession, data_dir: str) -> C.CleaningResult:
-    return C.clean_listings(ingest_listings(spark, data_dir))
+    """The cleaning result of a data folder's listings, reused while the table is unchanged.
+
+    Cleaning fits medians, modes and six rounds of quartiles before its
+    output exists; every job that starts from clean listings shares one run
+    per session and table version, held as a persisted DataFrame.
+    """
+    from pricewatch.sources.tables import table_path
+
+    path = table_path(data_dir, "car_listings")
+    key = (id(spark), path, _table_version(spark, path))
+    hit = _CLEANED.get(key)
+    if hit is not None and not spark.sparkContext._jsc.sc().isStopped():
+        return hit
+    result = C.clean_listings(ingest_listings(spark, data_dir))
+    for old in [k for k in _CLEANED if k[:2] == key[:2]]:
+        _CLEANED.pop(old).data.unpersist()
+    _CLEANED[key] = result
+    return result
 
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:

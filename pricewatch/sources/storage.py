@@ -95,3 +95,27 @@ def append_report(spark: SparkSession, report: DataFrame, log_root: str, as_of_c
 
 def join_path(root: str, *parts: str) -> str:
     return _join(root, *parts)
+
+
+def has_shared_root(spark: SparkSession) -> bool:
+    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize a DataFrame in the shared checkpoint folder and restart its plan from there.
+
+    Iterative jobs (sequential quartile filters, fitted cleaning) otherwise
+    drag an ever deeper plan into every later query.  A reliable checkpoint
+    survives the loss of executors.  Without a checkpoint folder the frame is
+    persisted instead, which keeps the plan but still avoids recomputation.
+    """
+    spark = df.sparkSession
+    if has_shared_root(spark):
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(shared_root(spark))
+        return df.checkpoint(eager=True)
+    from pyspark import StorageLevel
+
+    out = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out.count()
+    return out

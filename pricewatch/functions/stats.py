@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricewatch.functions.expressions import horner
 
@@ -80,18 +81,18 @@ def ks_p_value(d: float, n: int, m: int) -> float:
     return min(1.0, max(0.0, p))
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def two_sided_normal_p_udf(z: pd.Series) -> pd.Series:
     return z.map(lambda v: None if pd.isna(v) else two_sided_normal_p(float(v))).astype("float64")
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def chi2_sf_udf(x: pd.Series, dof: pd.Series) -> pd.Series:
     out = [None if pd.isna(a) or pd.isna(b) else chi2_sf(float(a), int(b)) for a, b in zip(x, dof)]
     return pd.Series(out, dtype="float64")
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def ks_p_value_udf(d: pd.Series, n: pd.Series, m: pd.Series) -> pd.Series:
     out = [None if pd.isna(a) else ks_p_value(float(a), int(b), int(c)) for a, b, c in zip(d, n, m)]
     return pd.Series(out, dtype="float64")

@@ -230,3 +230,19 @@ def stage_summary(name: str, df: DataFrame) -> DataFrame:
                        ("few_features", F.lit(ncols) < 5)])
     return both.select(F.lit(name).alias("stage"), F.col("rows").cast("long"),
                        F.lit(ncols).cast("long").alias("columns"), flags.alias("flags"))
+
+
+def approx_distinct_levels(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct non-null values of every text column of the request log (HyperLogLog++).
+
+    With a relative standard deviation of 1%, estimates fall within 5% of the
+    exact count with overwhelming probability, in one pass and fixed memory.
+    """
+    from pricewatch.sources.tables import read_table
+
+    req = read_table(spark, data_dir, "score_requests")
+    cols = P.string_columns(req)
+    agg = req.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in cols])
+    return agg.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"),
+                                                   F.col(c).cast("double").alias("approx_distinct")) for c in cols]))
+                      .alias("kv")).select("kv.*")

@@ -120,3 +120,30 @@ def performance_drift(spark: SparkSession, data_dir: str, cutoff: str = config.D
 
 def regression_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.regression_tests(performance_drift(spark, data_dir))
+
+
+def trained_scorer(spark: SparkSession, data_dir: str, root: str | None = None) -> S.Scorer:
+    """The scorer around the model the training flow saved, reloaded from storage."""
+    from pricewatch.operators.model import LinearModel
+    from pricewatch.plans import flows
+    from pricewatch.sources import storage
+
+    root = root or storage.run_folder(spark, "training")
+    if not storage.path_exists(spark, storage.join_path(root, "model.json")):
+        flows.train_price_model(spark, data_dir, root=root)
+    model = LinearModel.load(spark, storage.join_path(root, "model.json"))
+    return reference_scorer(spark, data_dir, model=model)
+
+
+def score_request_batch(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Score every request with the saved model; write scored rows and the quarantine of invalid ones."""
+    from pricewatch.sources import storage
+
+    out_root = out_root or storage.run_folder(spark, "scoring")
+    scorer = trained_scorer(spark, data_dir, root=storage.join_path(out_root, "model"))
+    scored = score_batch(requests(spark, data_dir), scorer)
+    storage.write_table(scored, storage.join_path(out_root, "scored"))
+    stored = spark.read.parquet(storage.join_path(out_root, "scored"))
+    errors = stored.where(F.col("status") == "error").select("request_id", "batch_id", "errors")
+    storage.write_table(errors, storage.join_path(out_root, "quarantine"))
+    return stored

@@ -16,12 +16,17 @@ from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder the session names in ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder the session names in ``spark.checkpoint.dir``.
+
+    When the session names none, the jobs use a folder inside the session's
+    table warehouse (``spark.sql.warehouse.dir``), the other location every
+    executor of a cluster shares, and register it as the checkpoint folder.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; the jobs need a shared folder to write to")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = warehouse.rstrip("/") + "/_pricewatch_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 
@@ -97,25 +102,15 @@ def join_path(root: str, *parts: str) -> str:
     return _join(root, *parts)
 
 
-def has_shared_root(spark: SparkSession) -> bool:
-    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize a DataFrame in the shared checkpoint folder and restart its plan from there.
 
     Iterative jobs (sequential quartile filters, fitted cleaning) otherwise
     drag an ever deeper plan into every later query.  A reliable checkpoint
-    survives the loss of executors.  Without a checkpoint folder the frame is
-    persisted instead, which keeps the plan but still avoids recomputation.
+    survives the loss of executors.
     """
     spark = df.sparkSession
-    if has_shared_root(spark):
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(shared_root(spark))
-        return df.checkpoint(eager=True)
-    from pyspark import StorageLevel
-
-    out = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out.count()
-    return out
+    root = shared_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return df.checkpoint(eager=True)

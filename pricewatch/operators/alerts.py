@@ -33,13 +33,18 @@ def run_ids(df: DataFrame, keys: list[str], ts: str, cond: Column, tiebreak: str
             .drop("_c", "_d", "_cum", "_off"))
 
 
-def episodes(df: DataFrame, keys: list[str], ts: str, cond: Column, hold_seconds: int,
+def episodes(df: DataFrame, keys: list[str], ts: str, cond: Column, hold_seconds,
              tiebreak: str | None = None) -> DataFrame:
-    """Firing episodes: (keys..., started_at, fired_at, ended_at) of runs that held long enough."""
-    runs = run_ids(df, keys, ts, cond, tiebreak)
+    """Firing episodes: (keys..., started_at, fired_at, ended_at) of runs that held long enough.
+
+    ``hold_seconds`` is a number or a column, so rules with different hold
+    times can share one pass when the rule is one of the keys.
+    """
+    hold = hold_seconds if isinstance(hold_seconds, Column) else F.lit(float(hold_seconds))
+    runs = run_ids(df.withColumn("_hold", hold), keys, ts, cond, tiebreak)
     spans = runs.groupBy(*keys, "run_id").agg(F.min(ts).alias("started_at"), F.max(ts).alias("ended_at"))
     held = runs.join(spans, keys + ["run_id"]).where(
-        F.col(ts).cast("double") - F.col("started_at").cast("double") >= F.lit(float(hold_seconds)))
+        F.col(ts).cast("double") - F.col("started_at").cast("double") >= F.col("_hold"))
     fired = held.groupBy(*keys, "run_id").agg(F.min(ts).alias("fired_at"))
     return spans.join(fired, keys + ["run_id"]).select(*keys, "started_at", "fired_at", "ended_at")
 

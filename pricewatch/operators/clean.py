@@ -125,6 +125,8 @@ def iqr_filter(df: DataFrame, columns: list[str], factor: float = config.IQR_FAC
     Returns the surviving rows and a report (column_name, step, q1, q3, lower,
     upper, rows_before, removed).
     """
+    from pricewatch.operators.quantiles import long_values, quantiles_of_long
+
     spark = df.sparkSession
     current = df.persist(StorageLevel.MEMORY_AND_DISK)
     report = []
@@ -134,9 +136,16 @@ def iqr_filter(df: DataFrame, columns: list[str], factor: float = config.IQR_FAC
         q = exact_quantiles(current, columns, [0.25, 0.75]).collect()
         simultaneous_bounds = {(r["column_name"], round(r["prob"], 6)): r["value"] for r in q}
     for step, c in enumerate(columns, start=1):
-        rows_before = current.count()
+        value = F.col(c).cast("double")
+        present = value.isNotNull() & ~F.isnan(value)
+        # One pass gives the row count and the column's count and range.
+        head = current.agg(F.count(F.lit(1)).alias("rows"), F.count_if(present).alias("n"),
+                           F.min(F.when(present, value)).alias("vmin"),
+                           F.max(F.when(present, value)).alias("vmax")).first()
+        rows_before = head["rows"]
         if sequential:
-            q = exact_quantiles(current, [c], [0.25, 0.75]).collect()
+            stats = [{"column_name": c, "n": head["n"], "vmin": head["vmin"], "vmax": head["vmax"]}]
+            q = quantiles_of_long(long_values(current, [c]), [0.25, 0.75], stats=stats).collect()
             found = {round(r["prob"], 6): r["value"] for r in q}
         else:
             found = {p: simultaneous_bounds.get((c, p)) for p in (0.25, 0.75)}
@@ -146,18 +155,19 @@ def iqr_filter(df: DataFrame, columns: list[str], factor: float = config.IQR_FAC
             nxt = current.where(F.lit(False))
         else:
             lower, upper = q1 - factor * (q3 - q1), q3 + factor * (q3 - q1)
-            value = F.col(c).cast("double")
-            nxt = current.where(value.isNotNull() & ~F.isnan(value) & value.between(F.lit(lower), F.lit(upper)))
+            nxt = current.where(present & value.between(F.lit(lower), F.lit(upper)))
         nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
         owned.append(nxt)
-        rows_after = nxt.count()
-        report.append((c, step, q1, q3, lower, upper, rows_before, rows_before - rows_after))
+        report.append([c, step, q1, q3, lower, upper, rows_before, None])
         current = nxt
+    counts = [r[6] for r in report[1:]] + [current.count()]
+    for r, after in zip(report, counts):
+        r[7] = r[6] - after
     for frame in owned[:-1]:
         frame.unpersist()
     schema = ("column_name string, step int, q1 double, q3 double, lower double, upper double, "
               "rows_before bigint, removed bigint")
-    return current, spark.createDataFrame(report, schema)
+    return current, spark.createDataFrame([tuple(r) for r in report], schema)
 
 
 # ---------------------------------------------------------------- types and rules

@@ -41,11 +41,14 @@ def _small_frame(spark: SparkSession, rows: list[dict], schema: T.StructType) ->
 
 
 def quantiles_of_long(values: DataFrame, probs: list[float], by: list[str] | None = None,
-                      buckets: int = 1024, exact_limit: int = 50_000, max_rounds: int = 24) -> DataFrame:
+                      buckets: int = 1024, exact_limit: int = 200_000, max_rounds: int = 24,
+                      stats: list[dict] | None = None) -> DataFrame:
     """Exact quantiles of (by..., column_name, value) rows.
 
     Returns (by..., column_name, prob, n, value) for every group and column
-    that has at least one value.
+    that has at least one value.  ``stats`` may pass in the per-key count,
+    minimum and maximum (keys ``n``, ``vmin``, ``vmax``) when the caller has
+    them already, which saves one pass.
     """
     spark = values.sparkSession
     by = list(by or [])
@@ -54,8 +57,10 @@ def quantiles_of_long(values: DataFrame, probs: list[float], by: list[str] | Non
     key_fields.sort(key=lambda f: keys.index(f.name))
     values = values.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stats = values.groupBy(*keys).agg(F.count("*").alias("n"), F.min("value").alias("vmin"),
-                                          F.max("value").alias("vmax")).collect()
+        if stats is None:
+            stats = values.groupBy(*keys).agg(F.count("*").alias("n"), F.min("value").alias("vmin"),
+                                              F.max("value").alias("vmax")).collect()
+        stats = [s for s in stats if s["n"]]
         targets: dict[tuple, dict] = {}
         wanted = []
         for s in stats:

@@ -140,3 +140,119 @@ ORACLE_SQL = {
     "batch_summary": BATCH_SUMMARY_SQL,
     "event_rate": EVENT_RATE_SQL,
 }
+
+# Numeric columns of the listing table, in schema order, and its text columns.
+_LISTING_NUMERIC = ["listing_id", "price_usd", "make_year", "mileage_kmpl", "engine_cc", "owner_count",
+                    "accidents_reported"]
+_LISTING_TEXT = ["fuel_type", "brand", "transmission", "color", "insurance_valid", "service_history", "description"]
+_IMPUTE_NUMERIC = ["price_usd", "make_year", "mileage_kmpl", "engine_cc", "owner_count", "accidents_reported"]
+_IMPUTE_TEXT = ["fuel_type", "brand", "transmission", "color", "insurance_valid", "service_history"]
+
+
+def _present(c: str) -> str:
+    return f"{c} IS NOT NULL AND NOT isnan({c}::DOUBLE)"
+
+
+NUMERIC_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, count(*) FILTER (WHERE {_present(c)}) AS count,
+  avg({c}::DOUBLE) FILTER (WHERE {_present(c)}) AS mean, stddev_samp({c}::DOUBLE) FILTER (WHERE {_present(c)}) AS std,
+  min({c}::DOUBLE) FILTER (WHERE {_present(c)}) AS min,
+  quantile_cont({c}::DOUBLE, 0.25) FILTER (WHERE {_present(c)}) AS q25,
+  quantile_cont({c}::DOUBLE, 0.5) FILTER (WHERE {_present(c)}) AS median,
+  quantile_cont({c}::DOUBLE, 0.75) FILTER (WHERE {_present(c)}) AS q75,
+  max({c}::DOUBLE) FILTER (WHERE {_present(c)}) AS max FROM car_listings""" for c in _LISTING_NUMERIC)
+
+IMPUTE_MEDIAN_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, quantile_cont({c}::DOUBLE, 0.5) FILTER (WHERE {_present(c)}) AS median,
+  CASE WHEN count(*) FILTER (WHERE {_present(c)}) = 0 THEN 0
+       ELSE count(*) FILTER (WHERE NOT ({_present(c)})) END AS filled FROM car_listings""" for c in _IMPUTE_NUMERIC)
+
+IMPUTE_MODE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name,
+  coalesce((SELECT v FROM (SELECT {"coalesce(service_history, 'None')" if c == "service_history" else c} AS v, count(*) AS n
+            FROM car_listings GROUP BY 1) WHERE v IS NOT NULL ORDER BY n DESC, v LIMIT 1), 'Unknown') AS mode,
+  {"0::BIGINT" if c == "service_history" else f"(SELECT count(*) FROM car_listings WHERE {c} IS NULL)"} AS filled"""
+    for c in _IMPUTE_TEXT)
+
+CATEGORICAL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, count(*) AS n_distinct,
+  coalesce(list(v ORDER BY n DESC, v) FILTER (WHERE r <= 10), []::VARCHAR[]) AS top_values,
+  coalesce(list(n ORDER BY n DESC, v) FILTER (WHERE r <= 10), []::BIGINT[]) AS top_counts
+FROM (SELECT v, n, row_number() OVER (ORDER BY n DESC, v) AS r
+      FROM (SELECT {c} AS v, count(*) AS n FROM car_listings WHERE {c} IS NOT NULL GROUP BY 1))""" for c in _LISTING_TEXT)
+
+DUPLICATE_COUNT_SQL = """
+WITH d AS (SELECT *, count(*) AS copies FROM car_listings GROUP BY ALL)
+SELECT sum(copies)::BIGINT AS rows, count(*) AS distinct_rows, (sum(copies) - count(*))::BIGINT AS duplicate_rows,
+  CASE WHEN sum(copies) = 0 THEN 0.0 ELSE 100.0 * (sum(copies) - count(*)) / sum(copies) END AS duplicate_pct,
+  (SELECT count(*) FROM (SELECT listing_id FROM d GROUP BY listing_id HAVING count(*) > 1)) AS repeated_keys
+FROM d
+"""
+
+QUALITY_SCORE_SQL = f"""
+WITH m AS (SELECT count(*) AS n, {" + ".join(
+    f"count(*) FILTER (WHERE {c} IS NULL" + (f" OR isnan({c})" if c in ("price_usd", "make_year", "mileage_kmpl") else "") + ")"
+    for c in ["listing_id", "listed_at", "loaded_at", "price_usd", "make_year", "mileage_kmpl", "engine_cc", "fuel_type",
+              "owner_count", "brand", "transmission", "color", "insurance_valid", "service_history",
+              "accidents_reported", "description"])} AS missing FROM car_listings),
+d AS (SELECT count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM car_listings)),
+p AS (SELECT CASE WHEN n = 0 THEN 0.0 ELSE 100.0 * missing / (n * 16) END AS null_pct,
+             CASE WHEN n = 0 THEN 0.0 ELSE 100.0 * (n - distinct_rows) / n END AS duplicate_pct FROM m, d)
+SELECT null_pct, duplicate_pct, round(100 - least(2 * null_pct, 30) - least(3 * duplicate_pct, 20), 2) AS score FROM p
+"""
+
+_REQUEST_ERRORS = """list_filter([
+    CASE WHEN NOT coalesce(make_year BETWEEN 1900 AND 2024, false) THEN 'make_year' END,
+    CASE WHEN mileage_kmpl IS NOT NULL AND NOT coalesce(mileage_kmpl BETWEEN 0 AND 100000 AND NOT isnan(mileage_kmpl), false) THEN 'mileage_kmpl' END,
+    CASE WHEN NOT coalesce(engine_cc BETWEEN 0 AND 100000, false) THEN 'engine_cc' END,
+    CASE WHEN NOT coalesce(fuel_type IN ('Petrol', 'Diesel', 'Electric'), false) THEN 'fuel_type' END,
+    CASE WHEN NOT coalesce(owner_count BETWEEN 0 AND 100, false) THEN 'owner_count' END,
+    CASE WHEN NOT coalesce(brand IN ('Toyota', 'Honda', 'Ford', 'Hyundai', 'Chevrolet', 'Volkswagen', 'Nissan', 'Kia', 'BMW', 'Tesla'), false) THEN 'brand' END,
+    CASE WHEN NOT coalesce(transmission IN ('Automatic', 'Manual'), false) THEN 'transmission' END,
+    CASE WHEN NOT coalesce(color IN ('Black', 'Blue', 'Gray', 'Red', 'Silver', 'White'), false) THEN 'color' END,
+    CASE WHEN NOT coalesce(insurance_valid IN ('Yes', 'No'), false) THEN 'insurance_valid' END,
+    CASE WHEN NOT coalesce(accidents_reported BETWEEN 0 AND 10, false) THEN 'accidents_reported' END],
+  lambda x: x IS NOT NULL)"""
+
+VALIDATE_REQUESTS_SQL = f"""
+SELECT request_id, len(errors) = 0 AS valid, errors FROM (SELECT request_id, {_REQUEST_ERRORS} AS errors FROM score_requests)
+"""
+
+INPUT_WARNINGS_SQL = f"""
+SELECT request_id, CASE WHEN len(errors) > 0 THEN 'error' WHEN len(w) > 0 THEN 'warning' ELSE 'valid' END AS status,
+  CASE WHEN len(errors) > 0 THEN []::VARCHAR[] ELSE w END AS warnings
+FROM (SELECT request_id, {_REQUEST_ERRORS} AS errors,
+  list_filter([CASE WHEN coalesce(2025 - make_year > 30, false) THEN 'old_car' END,
+               CASE WHEN coalesce(accidents_reported > 5, false) THEN 'many_accidents' END,
+               CASE WHEN coalesce(brand IN ('Tesla', 'BMW', 'Volkswagen') AND 2025 - make_year > 20, false) THEN 'old_luxury' END],
+              lambda x: x IS NOT NULL) AS w FROM score_requests)
+"""
+
+PREDICTION_SUMMARY_SQL = """
+WITH e AS (SELECT DISTINCT ON (event_id) * FROM prediction_log),
+days AS (SELECT unnest(generate_series(min(ts)::DATE, max(ts)::DATE, INTERVAL 1 DAY))::DATE AS day FROM e),
+s AS (SELECT ts::DATE AS day, count(*) AS count, avg(value) AS value_mean, min(value) AS value_min,
+        max(value) AS value_max, stddev_pop(value) AS value_std, avg(confidence) AS confidence_mean,
+        min(confidence) AS confidence_min, max(confidence) AS confidence_max,
+        avg(latency_s * 1000.0) AS latency_mean_ms, quantile_cont(latency_s * 1000.0, 0.95) AS latency_p95_ms,
+        quantile_cont(latency_s * 1000.0, 0.99) AS latency_p99_ms
+      FROM e WHERE status = 200 GROUP BY 1)
+SELECT day, coalesce(count, 0) AS count, coalesce(value_mean, 0.0) AS value_mean, coalesce(value_min, 0.0) AS value_min,
+  coalesce(value_max, 0.0) AS value_max, coalesce(value_std, 0.0) AS value_std,
+  coalesce(confidence_mean, 0.0) AS confidence_mean, coalesce(confidence_min, 0.0) AS confidence_min,
+  coalesce(confidence_max, 0.0) AS confidence_max, coalesce(latency_mean_ms, 0.0) AS latency_mean_ms,
+  coalesce(latency_p95_ms, 0.0) AS latency_p95_ms, coalesce(latency_p99_ms, 0.0) AS latency_p99_ms
+FROM days LEFT JOIN s USING (day)
+"""
+
+ORACLE_SQL.update({
+    "numeric_profile": NUMERIC_PROFILE_SQL,
+    "impute_median": IMPUTE_MEDIAN_SQL,
+    "impute_mode": IMPUTE_MODE_SQL,
+    "categorical_profile": CATEGORICAL_PROFILE_SQL,
+    "duplicate_count": DUPLICATE_COUNT_SQL,
+    "quality_score": QUALITY_SCORE_SQL,
+    "validate_requests": VALIDATE_REQUESTS_SQL,
+    "input_warnings": INPUT_WARNINGS_SQL,
+    "prediction_summary": PREDICTION_SUMMARY_SQL,
+})

@@ -84,3 +84,20 @@ def test_change_trigger_first_day_triggers(spark, small_dir):
     assert out[0].changed and out[0].trigger
     assert all(a.row_count <= b.row_count for a, b in zip(out, out[1:]))
     assert all(not r.changed for r, prev in zip(out[1:], out) if r.row_count == prev.row_count)
+
+
+def test_scoring_plan_has_no_shuffle_and_no_python(spark, small_dir):
+    scorer = scoring.reference_scorer(spark, small_dir)
+    plan = S.score_requests(scoring.requests(spark, small_dir), scorer, ["request_id"])._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert "Exchange" not in plan
+    assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_scan_prunes_columns_and_pushes_filters(spark, small_dir):
+    from pricewatch.plans import drift as PD
+
+    df = PD.recent_raw(spark, small_dir).select("price_usd")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(listed_at), GreaterThanOrEqual(listed_at" in plan
+    assert "ReadSchema: struct<listed_at:timestamp,price_usd:double>" in plan

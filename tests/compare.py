@@ -25,7 +25,7 @@ def normalize(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -36,7 +36,7 @@ def normalize(v):
 
 
 def key(row):
-    return tuple((x is None, str(x)) for x in row)
+    return tuple((x is None, str(round(x, 2)) if isinstance(x, float) else str(x)) for x in row)
 
 
 def assert_same_rows(spark_rows: list[tuple], duck_rows: list[tuple], rel: float = 1e-6):

@@ -191,3 +191,48 @@ class Standardizer:
         rows = [(c, float(self.means[c]) if self.means[c] is not None else None, float(self.scales[c]))
                 for c in self.means]
         return spark.createDataFrame(rows, "feature string, mean double, scale double")
+
+
+def drop_columns(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Drop the listed columns that exist; absent names are ignored."""
+    return df.drop(*[c for c in columns if c in df.columns])
+
+
+def align_features(df: DataFrame, features: list[str], passthrough: list[str] | None = None) -> DataFrame:
+    """Add missing features as 0, drop extra columns and restore the training order, in one projection."""
+    passthrough = [c for c in (passthrough or []) if c in df.columns]
+    return df.select(*passthrough, *[F.col(f) if f in df.columns else F.lit(0).alias(f) for f in features])
+
+
+def bool_to_int(df: DataFrame) -> DataFrame:
+    """Cast boolean indicator columns to 0/1 integers."""
+    from pyspark.sql import types as T
+
+    return df.select(*[F.col(f.name).cast("int").alias(f.name) if isinstance(f.dataType, T.BooleanType)
+                       else F.col(f.name) for f in df.schema.fields])
+
+
+def prepare_matrix(df: DataFrame, label: str, exclude: list[str] | None = None) -> tuple[DataFrame, list[str]]:
+    """Design matrix for selection: one-hot leftover strings, fill nulls with the median, else mode, else 0.
+
+    Returns the numeric frame (label included) and the feature names.
+    """
+    from pyspark.sql import types as T
+
+    from pricewatch.operators.clean import MedianImputer
+
+    if label not in df.columns:
+        raise ValueError(f"the target column {label} is missing")
+    exclude = set(exclude or [])
+    text = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType) and f.name not in exclude]
+    enc = FeatureEncoder.fit(df, text) if text else None
+    numeric = [f.name for f in df.schema.fields
+               if f.name not in exclude and f.name != label and not isinstance(f.dataType, T.StringType)]
+    cols = [F.col(c).cast("double").alias(c) for c in numeric]
+    if enc:
+        cols += [F.coalesce((F.col(s) == F.lit(lv)).cast("int"), F.lit(0)).cast("double").alias(n)
+                 for s, lv, n in enc.one_hot_columns]
+    out = df.select(F.col(label).cast("double").alias(label), *cols)
+    names = [c for c in out.columns if c != label]
+    med = MedianImputer.fit(out, names)
+    return out.fillna({c: (v if v is not None else 0.0) for c, v in med.medians.items()}), names

@@ -213,3 +213,19 @@ def rule_failures(df: DataFrame, rules: list[tuple[str, object]]) -> DataFrame:
         F.struct(F.lit(name).alias("rule"), F.col(f"r{i}").alias("failing")) for i, (name, _) in enumerate(rules)
     ])).alias("kv"))
     return stacked.select("kv.rule", "kv.failing", (F.col("kv.failing") == 0).alias("passed"))
+
+
+def change_detect(previous: DataFrame, current: DataFrame, keys: list[str], compare: list[str]) -> DataFrame:
+    """Compare two fingerprint tables (one row per partition or segment) and flag what changed.
+
+    A full outer join on the segment keys; a segment is changed when any
+    compared part differs (null-safe), or when it is new or gone.
+    """
+    p = previous.select(*keys, *[F.col(c).alias(f"prev_{c}") for c in compare])
+    c = current.select(*keys, *[F.col(x).alias(f"cur_{x}") for x in compare])
+    j = p.join(c, keys, "full_outer")
+    differs = None
+    for x in compare:
+        d = ~F.col(f"prev_{x}").eqNullSafe(F.col(f"cur_{x}"))
+        differs = d if differs is None else differs | d
+    return j.select(*keys, *[F.col(f"cur_{x}").alias(x) for x in compare], differs.alias("changed"))

@@ -298,3 +298,21 @@ def combined_select(spark: SparkSession, data_dir: str, threshold: float = 0.05)
     screened = {FEATURES[i] for i in cands}
     frame = rfecv_frame(spark, result)
     return frame.withColumn("passed_screen", F.col("feature").isin(list(screened)))
+
+
+def select_features(spark: SparkSession, features: DataFrame, method: str = "rfecv", cv_folds: int = 5,
+                    fold_key: str = config.KEY) -> DataFrame:
+    """Dispatch to rfecv, correlation or combined selection on a feature table; other methods fail."""
+    folds = MO.compute_moments(features.withColumn("_fold", F.floor(F.col(fold_key) / 5) % cv_folds),
+                               FEATURES, config.LABEL, by="_fold")
+    if method == "rfecv":
+        return rfecv_frame(spark, MO.rfecv(folds))
+    if method == "correlation":
+        return correlation_select_frame(spark, MO.total(folds))
+    if method == "combined":
+        m = MO.total(folds)
+        R, const = MO.correlation_matrix(m)
+        p = len(FEATURES)
+        cands = [i for i in range(p) if not const[i] and not const[p] and abs(R[i, p]) >= 0.05]
+        return rfecv_frame(spark, MO.rfecv(folds, candidates=cands))
+    raise ValueError(f"unknown selection method: {method}")

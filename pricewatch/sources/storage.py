@@ -114,3 +114,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return df.checkpoint(eager=True)
+
+
+def read_reports(spark: SparkSession, log_root: str, since: str | None = None, until: str | None = None) -> DataFrame:
+    """Read an appended report log back; date bounds prune the date partitions."""
+    df = spark.read.json(log_root)
+    if since is not None:
+        df = df.where(F.col("date") >= F.to_date(F.lit(since)))
+    if until is not None:
+        df = df.where(F.col("date") < F.to_date(F.lit(until)))
+    return df

@@ -108,13 +108,29 @@ def quantiles_of_long(values: DataFrame, probs: list[float], by: list[str] | Non
         found: dict[tuple, float] = {t: st["lo"] for t, st in targets.items() if st["hi"] <= st["lo"]}
         open_ = [t for t, st in targets.items() if st["hi"] > st["lo"]]
         if open_:
-            gathered = (values.join(frame(open_), on=keys, how="inner")
-                        .where(F.col("value").between(F.col("lo"), F.col("hi")))
-                        .groupBy(*keys, "rank", "below", "value").agg(F.count("*").alias("cnt")))
-            w = Window.partitionBy(*keys, "rank").orderBy("value")
-            picked = (gathered.withColumn("cum", F.sum("cnt").over(w))
-                      .where((F.col("below") + F.col("cum") - F.col("cnt") < F.col("rank"))
-                             & (F.col("below") + F.col("cum") >= F.col("rank")))).collect()
+            # Ranks of one key usually share a bracket: count each bracket's values once,
+            # accumulate them in value order, then read every wanted rank off the counts.
+            brackets = sorted({t[:-1] + (targets[t]["lo"], targets[t]["hi"], targets[t]["below"]) for t in open_})
+            b_fields = key_fields + [T.StructField("lo", T.DoubleType()), T.StructField("hi", T.DoubleType()),
+                                     T.StructField("below", T.LongType())]
+            b_rows = [dict(zip(keys + ["lo", "hi", "below"], b)) for b in brackets]
+            bracket_frame = _small_frame(spark, b_rows, T.StructType(b_fields))
+            counted = (values.join(bracket_frame, on=keys, how="inner")
+                       .where(F.col("value").between(F.col("lo"), F.col("hi")))
+                       .groupBy(*keys, "lo", "hi", "below", "value").agg(F.count("*").alias("cnt")))
+            w = Window.partitionBy(*keys, "lo", "hi").orderBy("value")
+            cum = counted.withColumn("cum", F.col("below") + F.sum("cnt").over(w))
+            t_rows = []
+            for t in open_:
+                row = dict(zip(keys, t[:-1]))
+                row.update(rank=t[-1], lo=targets[t]["lo"], hi=targets[t]["hi"])
+                t_rows.append(row)
+            t_frame = _small_frame(spark, t_rows, T.StructType(key_fields + [
+                T.StructField("rank", T.LongType()), T.StructField("lo", T.DoubleType()),
+                T.StructField("hi", T.DoubleType())]))
+            picked = (cum.join(t_frame, on=keys + ["lo", "hi"], how="inner")
+                      .where((F.col("cum") - F.col("cnt") < F.col("rank")) & (F.col("cum") >= F.col("rank")))
+                      .select(*keys, "rank", "value")).collect()
             for r in picked:
                 found[tuple(r[k] for k in keys) + (r["rank"],)] = r["value"]
         out_rows = []

@@ -67,7 +67,7 @@ FROM (SELECT DISTINCT ON (check_id) * FROM drift_checks)
 """
 
 TOP_DRIFTED_SQL = """
-SELECT check_id, rank, feature, method, score FROM (
+SELECT check_id, rank::INTEGER AS rank, feature, method, score FROM (
   SELECT check_id, feature, method, score,
     row_number() OVER (PARTITION BY check_id ORDER BY
       CASE WHEN method IN ('ks', 'chisquare', 'z') THEN 1 - score ELSE score END DESC, feature) AS rank

@@ -34,7 +34,7 @@ def global_row_number(df: DataFrame, order: list[Column | str], name: str = "row
             .drop("_pid"))
 
 
-def prefix_sums(df: DataFrame, keys: list[str], order_col: str, sum_cols: list[str], buckets: int = 64,
+def prefix_sums(df: DataFrame, keys: list[str], order_col: str, sum_cols: list[str], buckets: int = 32,
                 broadcast_limit: int = 200_000) -> DataFrame:
     """Running sums of ``sum_cols`` in ascending ``order_col`` within each key, plus the next value.
 
@@ -45,7 +45,8 @@ def prefix_sums(df: DataFrame, keys: list[str], order_col: str, sum_cols: list[s
     ``cum_<col>`` for each summed column and ``next_value`` (null for the last).
     """
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.groupBy(*keys).agg(F.percentile_approx(order_col, probs, 10_000).alias("_bounds"))
+    # Boundaries only balance the buckets, so a coarse sketch is enough.
+    bounds = df.groupBy(*keys).agg(F.percentile_approx(order_col, probs, 200).alias("_bounds"))
     n_keys = bounds.count()
     hinted = F.broadcast(bounds) if n_keys <= broadcast_limit else bounds
     order = F.col(order_col)

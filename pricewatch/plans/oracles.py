@@ -256,3 +256,108 @@ ORACLE_SQL.update({
     "input_warnings": INPUT_WARNINGS_SQL,
     "prediction_summary": PREDICTION_SUMMARY_SQL,
 })
+
+
+def _iqr_chain(source: str, columns: list[str]) -> tuple[str, str]:
+    """CTEs filtering ``source`` column by column with the 1.5 x IQR rule; returns (ctes, last name)."""
+    ctes, prev = [], source
+    for i, c in enumerate(columns, start=1):
+        ctes.append(f"""b{i} AS (SELECT quantile_cont({c}::DOUBLE, 0.25) AS q1, quantile_cont({c}::DOUBLE, 0.75) AS q3,
+    count(*) AS rows_before FROM {prev}),
+  s{i} AS (SELECT {prev}.* FROM {prev}, b{i}
+    WHERE {c} IS NOT NULL AND NOT isnan({c}::DOUBLE)
+      AND {c} BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1))""")
+        prev = f"s{i}"
+    return ",\n  ".join(ctes), prev
+
+
+_INGESTED = """ingested AS (SELECT listing_id, listed_at, loaded_at,
+    CASE WHEN isnan(price_usd) THEN NULL ELSE price_usd END AS price_usd,
+    CASE WHEN isnan(make_year) THEN NULL ELSE make_year END AS make_year,
+    CASE WHEN isnan(mileage_kmpl) THEN NULL ELSE mileage_kmpl END AS mileage_kmpl,
+    engine_cc, fuel_type, owner_count, brand, transmission, color, insurance_valid, service_history,
+    accidents_reported, description FROM car_listings)"""
+
+_IQR_CTES, _IQR_LAST = _iqr_chain("ingested", _IMPUTE_NUMERIC)
+
+IQR_FILTER_SQL = f"""
+WITH {_INGESTED},
+  {_IQR_CTES}
+""" + "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, {i}::INTEGER AS step, q1, q3, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper,
+  rows_before, rows_before - (SELECT count(*) FROM s{i}) AS removed FROM b{i}""" for i, c in enumerate(_IMPUTE_NUMERIC, start=1))
+
+_MEDIAN_FILL = ",\n    ".join(
+    f"coalesce({c}::DOUBLE, (SELECT quantile_cont({c}::DOUBLE, 0.5) FROM ingested)) AS {c}" for c in _IMPUTE_NUMERIC)
+_MODE_FILL = ",\n    ".join(
+    f"""coalesce({c}, (SELECT coalesce((SELECT v FROM (SELECT {c} AS v, count(*) AS n FROM filled0 WHERE {c} IS NOT NULL
+        GROUP BY 1) ORDER BY n DESC, v LIMIT 1), 'Unknown'))) AS {c}""" for c in _IMPUTE_TEXT)
+_CLEAN_CTES, _CLEAN_LAST = _iqr_chain("deduped", _IMPUTE_NUMERIC)
+
+CLEAN_LISTINGS_SQL = f"""
+WITH {_INGESTED},
+  filled0 AS (SELECT listing_id, listed_at, price_usd, make_year, mileage_kmpl, engine_cc, fuel_type, owner_count, brand,
+    transmission, color, insurance_valid, coalesce(service_history, 'None') AS service_history, accidents_reported
+    FROM ingested),
+  imputed AS (SELECT listing_id, listed_at,
+    {_MEDIAN_FILL},
+    {_MODE_FILL}
+    FROM filled0),
+  deduped AS (SELECT DISTINCT * FROM imputed),
+  {_CLEAN_CTES}
+SELECT listing_id, listed_at, price_usd, trunc(make_year)::BIGINT AS make_year, mileage_kmpl, engine_cc, fuel_type,
+  owner_count, brand, transmission, color, insurance_valid, service_history,
+  trunc(accidents_reported)::BIGINT AS accidents_reported
+FROM {_CLEAN_LAST}
+WHERE price_usd >= 0 AND trunc(make_year) BETWEEN 1900 AND 2025 AND trunc(accidents_reported) >= 0
+"""
+
+ORACLE_SQL.update({"iqr_filter": IQR_FILTER_SQL, "clean_listings": CLEAN_LISTINGS_SQL})
+
+_CLEAN_BODY = CLEAN_LISTINGS_SQL.strip()[len("WITH "):]
+
+ENGINEER_LISTING_FEATURES_SQL = f"""
+WITH clean AS (WITH {_CLEAN_BODY})
+SELECT listing_id, listed_at, price_usd, mileage_kmpl, engine_cc, owner_count, 2025 - make_year AS car_age,
+  CASE WHEN accidents_reported > 0 THEN 1 ELSE 0 END AS has_accident,
+  CASE service_history WHEN 'None' THEN 0 WHEN 'Partial' THEN 1 WHEN 'Full' THEN 2 WHEN 'Complete' THEN 2
+       WHEN 'Full Service History' THEN 2 ELSE 0 END AS service_history_encoded,
+""" + ",\n".join(
+    f"  (coalesce({src} = '{lvl}', false))::INTEGER AS {src}_{lvl.lower()}"
+    for src, lvl in [("fuel_type", "Electric"), ("fuel_type", "Petrol"), ("transmission", "Manual"),
+                     ("insurance_valid", "Yes"), ("brand", "Chevrolet"), ("brand", "Ford"), ("brand", "Honda"),
+                     ("brand", "Hyundai"), ("brand", "Kia"), ("brand", "Nissan"), ("brand", "Tesla"), ("brand", "Toyota"),
+                     ("brand", "Volkswagen"), ("color", "Blue"), ("color", "Gray"), ("color", "Red"), ("color", "Silver"),
+                     ("color", "White")]) + "\nFROM clean"
+
+SPLIT_SUMMARY_SQL = f"""
+WITH f AS ({ENGINEER_LISTING_FEATURES_SQL})
+SELECT CASE WHEN listing_id % 5 = 0 THEN 'test' ELSE 'train' END AS split, count(*) AS rows, avg(price_usd) AS mean,
+  stddev_samp(price_usd) AS std, min(price_usd) AS min, max(price_usd) AS max
+FROM f GROUP BY 1
+"""
+
+LEVEL_COUNTS_SQL = f"""
+WITH f AS ({ENGINEER_LISTING_FEATURES_SQL}),
+l AS (SELECT 'car_age' AS feature, car_age::BIGINT AS value FROM f
+      UNION ALL SELECT 'has_accident', has_accident::BIGINT FROM f
+      UNION ALL SELECT 'service_history_encoded', service_history_encoded::BIGINT FROM f)
+SELECT feature, value, count(*) AS rows, count(*) / (SELECT count(*) FROM f) AS share FROM l GROUP BY 1, 2
+"""
+
+ONE_HOT_LEVELS_SQL = f"""
+WITH clean AS (WITH {_CLEAN_BODY}),
+l AS (SELECT 'fuel_type' AS source_column, fuel_type AS level FROM clean
+      UNION ALL SELECT 'brand', brand FROM clean UNION ALL SELECT 'transmission', transmission FROM clean
+      UNION ALL SELECT 'color', color FROM clean UNION ALL SELECT 'insurance_valid', insurance_valid FROM clean),
+c AS (SELECT source_column, level, count(*) AS rows FROM l WHERE level IS NOT NULL GROUP BY 1, 2)
+SELECT source_column, level, lower(source_column || '_' || level) AS output_column, rows
+FROM c WHERE level <> (SELECT min(level) FROM c c2 WHERE c2.source_column = c.source_column)
+"""
+
+ORACLE_SQL.update({
+    "engineer_listing_features": ENGINEER_LISTING_FEATURES_SQL,
+    "split_summary": SPLIT_SUMMARY_SQL,
+    "level_counts": LEVEL_COUNTS_SQL,
+    "one_hot_levels": ONE_HOT_LEVELS_SQL,
+})

@@ -16,7 +16,6 @@ from pricewatch import config
 from pricewatch.operators import model as M
 from pricewatch.operators import moments as MO
 from pricewatch.operators.features import FeatureEncoder, Standardizer
-from pricewatch.operators.profile import with_one_row
 from pricewatch.plans import listings as L
 
 FEATURES = FeatureEncoder().feature_names
@@ -31,17 +30,6 @@ def split_by_key(features: DataFrame) -> DataFrame:
     return features.withColumn("split", F.when(is_test(), F.lit("test")).otherwise(F.lit("train")))
 
 
-def seeded_split(df: DataFrame, columns: list[str], seed: int = 42, test_fraction: float = 0.2) -> DataFrame:
-    """Random unstratified split from a seeded hash of each row's content.
-
-    The same seed and rows give the same split whatever the partitioning;
-    identical rows land on the same side.
-    """
-    h = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in columns]), F.lit(1_000_000))
-    return df.withColumn("split", F.when(h < F.lit(int(round(test_fraction * 1_000_000))), F.lit("test"))
-                         .otherwise(F.lit("train")))
-
-
 def engineered(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.features_persisted(spark, data_dir)
 

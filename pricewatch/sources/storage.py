@@ -8,7 +8,6 @@ falls back to a machine-local temporary folder.
 from __future__ import annotations
 
 import json
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession

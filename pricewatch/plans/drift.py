@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricewatch import config
 from pricewatch.operators import drift as D
+from pricewatch.operators.drift_groups import drift_by_group
 from pricewatch.plans import listings as L
 from pricewatch.plans.training import FEATURES
 
@@ -74,8 +75,7 @@ def monthly_listing_drift(spark: SparkSession, data_dir: str, year: int = 2024,
     yr = F.year(config.EVENT_TIME)
     ref = feats.where(yr == reference_year)
     cur = feats.where(yr == year).withColumn("month", F.to_date(F.date_trunc("month", config.EVENT_TIME)))
-    counts = D.side_counts(ref, cur, DRIFT_COLUMNS, by=["month"])
-    per_col = D.column_drift(counts, by=["month"])
+    per_col = drift_by_group(ref, cur, DRIFT_COLUMNS, ["month"])
     summary = D.dataset_drift(per_col, by=["month"])
     sizes = cur.groupBy("month").agg(F.count(F.lit(1)).alias("n_current"))
     return summary.join(sizes, "month").select("month", "n_current", "n_drifted", "drift_share", "dataset_drift")

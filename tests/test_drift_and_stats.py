@@ -86,3 +86,22 @@ def test_a_table_never_drifts_from_itself(spark):
     per_small = D.column_drift(D.side_counts(small, small, ["a", "b", "c"])).collect()
     assert {r.column_name: r.method for r in per_small} == {"a": "ks", "b": "z", "c": "chisquare"}
     assert not any(r.drifted for r in per_small)
+
+
+def test_grouped_lookup_equals_grouped_join(spark):
+    from pricewatch.operators import drift_groups as G
+
+    rng = np.random.default_rng(8)
+    ref = spark.createDataFrame([(float(v), float(w)) for v, w in zip(np.round(rng.normal(0, 1, 1500), 1),
+                                                                      rng.integers(0, 3, 1500))], "a double, b double")
+    cur = spark.createDataFrame([(int(k), float(v), float(w)) for k, v, w in zip(
+        rng.integers(0, 4, 300), np.round(rng.normal(0.3, 1.5, 300), 1), rng.integers(0, 4, 300))],
+        "grp long, a double, b double")
+    for reference in (ref, ref.limit(600)):
+        joined = {(r.grp, r.column_name): r for r in
+                  D.column_drift(D.side_counts(reference, cur, ["a", "b"], by=["grp"]), by=["grp"]).collect()}
+        looked = {(r.grp, r.column_name): r for r in G.grouped_column_drift(reference, cur, ["a", "b"], ["grp"]).collect()}
+        assert joined.keys() == looked.keys()
+        for k in joined:
+            assert joined[k].method == looked[k].method and joined[k].drifted == looked[k].drifted
+            assert looked[k].score == pytest.approx(joined[k].score, rel=1e-9, abs=1e-12)

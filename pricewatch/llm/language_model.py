@@ -110,10 +110,12 @@ def train(texts: DataFrame) -> Model:
     """Fit the model on the words of ``text``."""
 
     def trigrams(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        start = np.array([START, START], np.uint64)
         for frame in frames:
-            for text in frame["text"]:
-                words = np.concatenate((np.array([START, START], np.uint64), hash_words(text.lower().split()))).view(np.int64)
-                yield pd.DataFrame({"u": words[:-2], "v": words[1:-1], "w": words[2:]})
+            texts_ = [np.concatenate((start, hash_words(text.lower().split()))).view(np.int64) for text in frame["text"]]
+            if texts_:
+                yield pd.DataFrame({name: np.concatenate([words[i:len(words) - 2 + i] for words in texts_])
+                                    for i, name in enumerate("uvw")})
 
     places = texts.where("text is not null").select(F.col("text").cast("binary").alias("text")).mapInPandas(
         trigrams, "u long, v long, w long")

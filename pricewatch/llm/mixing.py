@@ -23,6 +23,8 @@ from pricewatch.llm.common import stored, words_of
 
 WEIGHTS = (5, 2, 1)
 MAX_COPIES = 3
+#: Up to so many patterns (about 100 bytes each) the plan is broadcast, so that no large source meets in one task.
+PATTERNS_TO_BROADCAST = 100_000
 #: The seeded order has this many digits of 12 bits.
 ORDER_DIGITS, DIGIT_BITS = 4, 12
 
@@ -164,6 +166,8 @@ def apply_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """Add ``copies``, the times that the mixture takes each document."""
     plan = docs.sparkSession.createDataFrame([(list(p), n, cut) for p, (n, cut) in mixture.copies.items()],
                                              "pattern array<string>, whole int, cut long")
+    if len(mixture.copies) <= PATTERNS_TO_BROADCAST:
+        plan = F.broadcast(plan)
     return (docs.join(plan, "pattern").withColumn("copies", F.col("whole") + (F.col("order") < F.col("cut")).cast("int"))
             .drop("whole", "cut"))
 

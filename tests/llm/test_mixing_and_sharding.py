@@ -23,7 +23,7 @@ def test_overlapping_sources_fill_their_quotas_with_the_fewest_repeats():
 @pytest.fixture(scope="module")
 def corpus(spark):
     rng = random.Random(5)
-    rows = [(i, " ".join(["word"] * rng.randrange(1, 60)), rng.choice(["en", "de", None]), rng.choice(["a", "a", "a", "b", "c", None]),
+    rows = [(i, " ".join([f"word{i}"] * rng.randrange(1, 60)), rng.choice(["en", "de", None]), rng.choice(["a", "a", "a", "b", "c", None]),
              rng.randrange(1000)) for i in range(2000)]
     rows += [(None, "w " * 20, "en", "a", 1), (5000, None, "en", "b", None), (5001, "", None, "c", 0), (5002, "w " * 3000, "en", "a", 2)]
     rows += [(6000 + i, "copy " * 40, "en", "b", 200) for i in range(300)]

@@ -74,8 +74,10 @@ def ks_p_value(d: float, n: int, m: int) -> float:
     lam = d * math.sqrt(n * m / (n + m))
     if lam <= 0:
         return 1.0
-    terms = int(min(100000, max(100, math.ceil(6.0 / lam) + 1)))
-    k = np.arange(1, terms + 1, dtype=np.float64)
+    k = np.arange(1, 101, dtype=np.float64)
+    if lam < 1.0:  # the same function as a series that converges fast for small lambda
+        tail = np.sum(np.exp(-((2 * k - 1) * math.pi / lam) ** 2 / 8))
+        return min(1.0, max(0.0, 1.0 - math.sqrt(2 * math.pi) / lam * float(tail)))
     signs = np.where(k % 2 == 1, 1.0, -1.0)
     p = 2.0 * float(np.sum(signs * np.exp(-2.0 * k * k * lam * lam)))
     return min(1.0, max(0.0, p))

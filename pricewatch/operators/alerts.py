@@ -41,12 +41,14 @@ def episodes(df: DataFrame, keys: list[str], ts: str, cond: Column, hold_seconds
     times can share one pass when the rule is one of the keys.
     """
     hold = hold_seconds if isinstance(hold_seconds, Column) else F.lit(float(hold_seconds))
-    runs = run_ids(df.withColumn("_hold", hold), keys, ts, cond, tiebreak)
-    spans = runs.groupBy(*keys, "run_id").agg(F.min(ts).alias("started_at"), F.max(ts).alias("ended_at"))
-    held = runs.join(spans, keys + ["run_id"]).where(
+    # One struct names a series: structs with null fields are equal to each other, null columns are not.
+    series = df.withColumns({"_hold": hold, "_series": F.struct(*keys)})
+    runs = run_ids(series, ["_series"], ts, cond, tiebreak)
+    spans = runs.groupBy("_series", "run_id").agg(F.min(ts).alias("started_at"), F.max(ts).alias("ended_at"))
+    held = runs.join(spans, ["_series", "run_id"]).where(
         F.col(ts).cast("double") - F.col("started_at").cast("double") >= F.col("_hold"))
-    fired = held.groupBy(*keys, "run_id").agg(F.min(ts).alias("fired_at"))
-    return spans.join(fired, keys + ["run_id"]).select(*keys, "started_at", "fired_at", "ended_at")
+    fired = held.groupBy("_series", "run_id").agg(F.min(ts).alias("fired_at"))
+    return spans.join(fired, ["_series", "run_id"]).select("_series.*", "started_at", "fired_at", "ended_at")
 
 
 NOTIFY_SCHEMA = "rule string, severity string, notified_at timestamp, firing_instances array<string>"

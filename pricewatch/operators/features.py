@@ -43,21 +43,17 @@ def preset_levels() -> dict[str, list[str]]:
     return {s: sorted(canon[s])[1:] for s in config.ONE_HOT_SOURCES}
 
 
-def fit_levels(df: DataFrame, sources: list[str], max_levels: int = 10_000) -> DataFrame:
+def fit_levels(df: DataFrame, sources: list[str]) -> DataFrame:
     """Distinct non-null levels per column in code-point order, the first dropped, with row counts.
 
     Returns (source_column, level, output_column, rows); levels that differ
     only in case stay separate rows, and ``level_clashes`` reports the output
-    names they share.  Fails on a vocabulary above ``max_levels``.
+    names they share.
     """
     from pricewatch.operators.profile import value_counts
 
     counts = value_counts(df, sources).withColumnRenamed("column_name", "source_column") \
         .withColumnRenamed("value", "level").withColumnRenamed("count", "rows")
-    sizes = counts.groupBy("source_column").count().collect()
-    for r in sizes:
-        if r["count"] > max_levels:
-            raise ValueError(f"{r['source_column']} has {r['count']} levels, above the cap of {max_levels}")
     first = counts.groupBy("source_column").agg(F.min("level").alias("first"))
     kept = (counts.join(F.broadcast(first), "source_column").where(F.col("level") != F.col("first"))
             .select("source_column", "level",

@@ -62,7 +62,7 @@ def train_price_model(spark: SparkSession, data_dir: str, root: str | None = Non
     model_path = storage.join_path(root, "model.json")
     model.save(spark, model_path)
     reloaded = M.LinearModel.load(spark, model_path)
-    check = test.limit(1000).select(F.max(F.abs(model.prediction() - reloaded.prediction())).alias("d")).first()["d"]
+    check = test.select(F.max(F.abs(model.prediction() - reloaded.prediction())).alias("d")).first()["d"]
     if check not in (None, 0.0):
         raise RuntimeError("the reloaded model does not reproduce its predictions")
     scored = split.withColumn("prediction", model.prediction())

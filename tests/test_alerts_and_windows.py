@@ -58,3 +58,11 @@ def test_rolling_rows_match_pandas(spark):
         window = vals[max(0, r.k - 6): r.k + 1]
         assert r.n == len(window)
         assert abs(r.m - window.mean()) < 1e-9 and abs(r.s - window.std()) < 1e-9
+
+
+def test_series_with_a_null_label_fire_like_labelled_ones(spark):
+    rows = [("h1", mount, ts(i), 10 * k + i, 95.0) for k, mount in enumerate([None, "/data"]) for i in range(8)]
+    df = spark.createDataFrame(rows, "instance string, mount_point string, ts timestamp, sample_id long, value double")
+    found = A.episodes(df, ["instance", "mount_point"], "ts", F.col("value") > 90, 300, tiebreak="sample_id").collect()
+    assert {(r.mount_point, r.started_at, r.fired_at, r.ended_at) for r in found} == {
+        (mount, ts(0), ts(5), ts(7)) for mount in (None, "/data")}

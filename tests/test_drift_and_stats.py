@@ -105,3 +105,12 @@ def test_grouped_lookup_equals_grouped_join(spark):
         for k in joined:
             assert joined[k].method == looked[k].method and joined[k].drifted == looked[k].drifted
             assert looked[k].score == pytest.approx(joined[k].score, rel=1e-9, abs=1e-12)
+
+
+def test_ks_p_value_is_one_for_nearly_equal_large_samples():
+    from pricewatch.functions.stats import ks_p_value
+
+    for n in (10**6, 5 * 10**9, 10**10):
+        assert ks_p_value(1 / n, n, n) == 1.0
+    # Both series agree where they meet.
+    assert abs(ks_p_value(0.9999999, 2, 2) - ks_p_value(1.0000001, 2, 2)) < 1e-6

@@ -50,10 +50,17 @@ class Table:
     values: np.ndarray
 
     @classmethod
-    def of(cls, rows: pd.DataFrame, words: list[str], value: str) -> "Table":
-        keys = _key(*[rows[w].to_numpy().view(np.uint64) for w in words])
+    def of(cls, rows: DataFrame, words: list[str], value: str) -> "Table":
+        """Collect a table of the model; keys are made on the executors, so twelve bytes a row reach the driver."""
+
+        @F.pandas_udf("long")
+        def key(ngrams: pd.DataFrame) -> pd.Series:
+            return pd.Series(_key(*[ngrams[w].to_numpy().view(np.uint64) for w in words]).view(np.int64))
+
+        found = rows.select(key(F.struct(*words)).alias("key"), F.col(value).cast("float").alias("value")).toPandas()
+        keys = found["key"].to_numpy().view(np.uint64)
         order = np.argsort(keys)
-        return cls(keys[order], rows[value].to_numpy(np.float32)[order])
+        return cls(keys[order], found["value"].to_numpy()[order])
 
     def get(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if not len(self.keys):
@@ -130,9 +137,9 @@ def train(texts: DataFrame) -> Model:
     p2 = stored(own2.join(p1, "w").select("v", "w", (F.col("own") + F.col("left") * F.col("p")).alias("p")), "model")
     own3, left2 = _discounted(three, "n", ["u", "v"])
     p3 = own3.join(p2, ["v", "w"]).select("u", "v", "w", (F.col("own") + F.col("left") * F.col("p")).alias("p"))
-    return Model(unseen, Table.of(p1.toPandas(), ["w"], "p"), Table.of(p2.toPandas(), ["v", "w"], "p"),
-                 Table.of(p3.toPandas(), ["u", "v", "w"], "p"), Table.of(left1.select("v", "left").toPandas(), ["v"], "left"),
-                 Table.of(left2.select("u", "v", "left").toPandas(), ["u", "v"], "left"))
+    return Model(unseen, Table.of(p1, ["w"], "p"), Table.of(p2, ["v", "w"], "p"),
+                 Table.of(p3, ["u", "v", "w"], "p"), Table.of(left1, ["v"], "left"),
+                 Table.of(left2, ["u", "v"], "left"))
 
 
 def sample_words(texts: DataFrame, words: int = TRAIN_WORDS) -> DataFrame:

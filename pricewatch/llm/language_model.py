@@ -57,7 +57,8 @@ class Table:
         def key(ngrams: pd.DataFrame) -> pd.Series:
             return pd.Series(_key(*[ngrams[w].to_numpy().view(np.uint64) for w in words]).view(np.int64))
 
-        found = rows.select(key(F.struct(*words)).alias("key"), F.col(value).cast("float").alias("value")).toPandas()
+        # Arrow columns, as a list of Row objects would take many times their size on the driver.
+        found = rows.select(key(F.struct(*words)).alias("key"), F.col(value).cast("float").alias("value")).toArrow()
         keys = found["key"].to_numpy().view(np.uint64)
         order = np.argsort(keys)
         return cls(keys[order], found["value"].to_numpy()[order])

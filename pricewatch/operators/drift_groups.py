@@ -136,7 +136,9 @@ def grouped_column_drift(reference: DataFrame, current: DataFrame, columns: list
     parts = []
     if few_cols:
         counts = D.side_counts(reference, current, few_cols, by=by)
-        few = D.column_drift(counts, by=by).select(*keys, "score", "drifted")
+        # A group with values unseen in the reference can have more levels; it is looked up below.
+        own = info.where(F.col("n_distinct") <= few_levels).select(*keys)
+        few = D.column_drift(counts.join(own, keys, "left_semi"), by=by).select(*keys, "score", "drifted")
         parts.append(few)
     many = info.where(F.col("n_distinct") > few_levels).select(*keys, "method")
     many_cols = [r[0] for r in many.select("column_name").distinct().collect()]
@@ -153,20 +155,3 @@ def grouped_column_drift(reference: DataFrame, current: DataFrame, columns: list
         out = out.unionByName(p_)
     return info.join(out, keys, "left").select(*keys, "n_distinct", "method", "score",
                                               F.coalesce("drifted", F.lit(False)).alias("drifted"))
-
-
-
-def drift_by_group(reference: DataFrame, current: DataFrame, columns: list[str], by: list[str],
-                   pair_limit: int = 5_000_000) -> DataFrame:
-    """column_drift per group, choosing the plan by the size of the pairing it would need.
-
-    When groups x distinct reference values stays under ``pair_limit`` the
-    value counts of both sides are simply joined per group; above it the
-    reference is tabulated once and looked up, so the work grows with the
-    reference plus the current rows instead of with their product.
-    """
-    groups = current.select(*by).distinct().count()
-    ref_values = D.long_counts(reference, columns).count()
-    if groups * ref_values <= pair_limit:
-        return D.column_drift(D.side_counts(reference, current, columns, by=by), by=by)
-    return grouped_column_drift(reference, current, columns, by)

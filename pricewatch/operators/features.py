@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewatch import config
@@ -46,9 +46,9 @@ def preset_levels() -> dict[str, list[str]]:
 def fit_levels(df: DataFrame, sources: list[str]) -> DataFrame:
     """Distinct non-null levels per column in code-point order, the first dropped, with row counts.
 
-    Returns (source_column, level, output_column, rows); levels that differ
-    only in case stay separate rows, and ``level_clashes`` reports the output
-    names they share.
+    Returns (source_column, level, output_column, rows, name_clash); levels
+    that differ only in case stay separate rows, and ``name_clash`` marks the
+    output names they share.
     """
     from pricewatch.operators.profile import value_counts
 
@@ -59,13 +59,13 @@ def fit_levels(df: DataFrame, sources: list[str]) -> DataFrame:
             .select("source_column", "level",
                     F.lower(F.concat(F.col("source_column"), F.lit("_"), F.col("level"))).alias("output_column"),
                     F.col("rows").cast("long")))
-    return kept
+    same_name = Window.partitionBy("output_column")
+    return kept.withColumn("name_clash", F.count(F.lit(1)).over(same_name) > 1)
 
 
 def level_clashes(levels: DataFrame) -> list[str]:
     """Output column names that two or more levels would share."""
-    rows = levels.groupBy("output_column").count().where(F.col("count") > 1).collect()
-    return sorted(r["output_column"] for r in rows)
+    return sorted(r["output_column"] for r in levels.where("name_clash").select("output_column").distinct().collect())
 
 
 @dataclass

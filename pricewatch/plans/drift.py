@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from pricewatch import config
 from pricewatch.operators import drift as D
-from pricewatch.operators.drift_groups import drift_by_group
+from pricewatch.operators.drift_groups import grouped_column_drift
 from pricewatch.plans import listings as L
+from pricewatch.plans.monitoring import retrain_reasons, with_severity
 from pricewatch.plans.training import FEATURES
+from pricewatch.sources import storage
 
 NUMERIC_DRIFT_COLUMNS = ["mileage_kmpl", "engine_cc", "owner_count", "car_age", "price_usd"]
 FEW_LEVEL_COLUMNS = ["owner_count", "service_history_encoded"]
@@ -75,7 +77,7 @@ def monthly_listing_drift(spark: SparkSession, data_dir: str, year: int = 2024,
     yr = F.year(config.EVENT_TIME)
     ref = feats.where(yr == reference_year)
     cur = feats.where(yr == year).withColumn("month", F.to_date(F.date_trunc("month", config.EVENT_TIME)))
-    per_col = drift_by_group(ref, cur, DRIFT_COLUMNS, ["month"])
+    per_col = grouped_column_drift(ref, cur, DRIFT_COLUMNS, ["month"])
     summary = D.dataset_drift(per_col, by=["month"])
     sizes = cur.groupBy("month").agg(F.count(F.lit(1)).alias("n_current"))
     return summary.join(sizes, "month").select("month", "n_current", "n_drifted", "drift_share", "dataset_drift")
@@ -94,6 +96,21 @@ def monitoring_run(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
     return per_col, check
 
 
-def monitor_listing_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drift of every column, the dataset verdict, missing cells and the health status, in one row."""
-    return monitoring_run(spark, data_dir)[1]
+def monitor_listing_drift(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Drift of every column, the dataset verdict, missing cells and the health status, in one row.
+
+    Each run adds its column results to ``column_drift`` and the check, with
+    its retraining decision and alert level, to ``checks`` under ``root``;
+    ``storage.read_reports`` reads both histories.
+    """
+    root = root or storage.join_path(storage.shared_root(spark), "pricewatch", "listing_drift_history")
+    per_col, check = monitoring_run(spark, data_dir)
+    check = check.persist()
+    # Without predictions there is no model check.
+    decided = check.withColumns({"data_drift_detected": F.col("dataset_drift"), "model_drift_detected": F.lit(False),
+                                 "failed_tests": F.lit(0)}).withColumn("reasons", retrain_reasons())
+    decided = with_severity(decided.withColumn("retrain", F.size("reasons") > 0))
+    storage.append_report(spark, per_col, storage.join_path(root, "column_drift"))
+    storage.append_report(spark, decided.select(*check.columns, "reasons", "retrain", "severity", "messages"),
+                          storage.join_path(root, "checks"))
+    return check

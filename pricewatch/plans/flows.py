@@ -101,6 +101,7 @@ def train_three_stage_variant(spark: SparkSession, data_dir: str, root: str | No
     root = root or storage.run_folder(spark, "three_stage")
     raw = nans_to_nulls(L.ingest_listings(spark, data_dir).select(config.KEY, config.EVENT_TIME,
                                                                   *config.REQUIRED_ATTRIBUTES))
+    raw = C.fill_constant(raw, {"service_history": "None"})
     split = TB.seeded_split(raw, raw.columns, seed).persist(StorageLevel.MEMORY_AND_DISK)
     feats, encoder = three_stage_features(split, split.where(F.col("split") == "train"))
     names = encoder.feature_names
@@ -125,9 +126,10 @@ def train_three_stage_variant(spark: SparkSession, data_dir: str, root: str | No
     sub = {k: v.subset([v.names.index(c) for c in chosen] + [len(v.names) - 1]) for k, v in folds.items()}
     cv = T.cross_validation_rows(sub)
     r2s = np.array([r[4] for r in cv], dtype=float)
-    row = (len(chosen), m["r2"], m["rmse"], m["mae"], m["mape"], float(np.nanmean(r2s)), float(np.nanstd(r2s)),
+    row = (train.count(), test.count(), len(chosen), m["r2"], m["rmse"], m["mae"], m["mape"], float(np.nanmean(r2s)), float(np.nanstd(r2s)),
            float(np.nanmin(r2s)), float(np.nanmax(r2s)))
-    out = spark.createDataFrame([row], "n_features bigint, r2 double, rmse double, mae double, mape double, "
+    out = spark.createDataFrame([row], "train_rows bigint, test_rows bigint, n_features bigint, "
+                                       "r2 double, rmse double, mae double, mape double, "
                                        "cv_r2_mean double, cv_r2_std double, cv_r2_min double, cv_r2_max double")
     storage.write_table(out, storage.join_path(root, "stage3", "evaluation"), fmt="json")
     return out

@@ -13,6 +13,7 @@ from pricewatch.functions.expressions import nans_to_nulls
 from pricewatch.operators import clean as C
 from pricewatch.operators import features as FE
 from pricewatch.operators import profile as P
+from pricewatch.sources import storage
 from pricewatch.sources.tables import read_table
 
 
@@ -43,6 +44,14 @@ def ingest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest(raw_listings(spark, data_dir))
 
 
+def snapshot_listings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Ingest the raw collection, store it as a snapshot with its warning counts, and return the snapshot."""
+    root = root or storage.run_folder(spark, "ingestion")
+    snapshot = storage.saved(ingest_listings(spark, data_dir), "ingestion", storage.join_path(root, "raw"))
+    storage.write_table(P.rule_failures(snapshot, warning_rules()), storage.join_path(root, "warnings"), fmt="json")
+    return snapshot
+
+
 def validate_raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows failing each warning rule of the raw collection (null and NaN fail)."""
     raw = raw_listings(spark, data_dir)
@@ -125,7 +134,7 @@ def business_rules_report(spark: SparkSession, data_dir: str) -> DataFrame:
 _CLEANED: dict[tuple, C.CleaningResult] = {}
 
 
-def _table_version(spark: SparkSession, path: str) -> tuple:
+def table_version(spark: SparkSession, path: str) -> tuple:
     """Length and modification time of a table's files, so a changed table is cleaned afresh."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -144,7 +153,7 @@ def cleaning(spark: SparkSession, data_dir: str) -> C.CleaningResult:
     from pricewatch.sources.tables import table_path
 
     path = table_path(data_dir, "car_listings")
-    key = (id(spark), path, _table_version(spark, path))
+    key = (id(spark), path, table_version(spark, path))
     hit = _CLEANED.get(key)
     if hit is not None and not spark.sparkContext._jsc.sc().isStopped():
         return hit
@@ -164,8 +173,8 @@ def one_hot_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-hot vocabulary fitted on the cleaned listings, with rows per kept level.
 
     Levels that differ only in case ('Petrol', 'petrol') keep one row each; the
-    output names they share are reported as a warning, since such a vocabulary
-    cannot serve as an encoder until the values are normalized.
+    output names they share are marked and reported as a warning, since such a
+    vocabulary cannot serve as an encoder until the values are normalized.
     """
     levels = FE.fit_levels(clean_listings(spark, data_dir), config.ONE_HOT_SOURCES).persist()
     clashes = FE.level_clashes(levels)

@@ -82,7 +82,11 @@ def retrain_decision(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert level per check from degradation, drift share, retraining need and failed tests."""
-    d = retrain_decision_frame(spark, data_dir)
+    return with_severity(retrain_decision_frame(spark, data_dir)).select("check_id", "severity", "messages")
+
+
+def with_severity(decisions: DataFrame) -> DataFrame:
+    """Add the alert level of each check with its retraining decision, and what led to it."""
     drift = F.col("data_drift_detected")
     rules = [("model_degraded", F.col("model_drift_detected"), 3),
              ("drift_high", drift & (F.col("drift_share") > 0.15), 3),
@@ -92,7 +96,7 @@ def alert_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = rule_list([(n, c) for n, c, _ in rules])
     level = F.greatest(F.lit(1), *[F.when(F.coalesce(c, F.lit(False)), F.lit(v)).otherwise(1) for _, c, v in rules])
     sev = F.when(level == 3, "high").when(level == 2, "medium").otherwise("low")
-    return d.select("check_id", sev.alias("severity"), messages.alias("messages"))
+    return decisions.withColumns({"severity": sev, "messages": messages})
 
 
 def drift_history(spark: SparkSession, data_dir: str, as_of: str = "2025-01-01 00:00:00", days: int = 30) -> DataFrame:

@@ -351,7 +351,8 @@ l AS (SELECT 'fuel_type' AS source_column, fuel_type AS level FROM clean
       UNION ALL SELECT 'brand', brand FROM clean UNION ALL SELECT 'transmission', transmission FROM clean
       UNION ALL SELECT 'color', color FROM clean UNION ALL SELECT 'insurance_valid', insurance_valid FROM clean),
 c AS (SELECT source_column, level, count(*) AS rows FROM l WHERE level IS NOT NULL GROUP BY 1, 2)
-SELECT source_column, level, lower(source_column || '_' || level) AS output_column, rows
+SELECT source_column, level, lower(source_column || '_' || level) AS output_column, rows,
+       count(*) OVER (PARTITION BY lower(source_column || '_' || level)) > 1 AS name_clash
 FROM c WHERE level <> (SELECT min(level) FROM c c2 WHERE c2.source_column = c.source_column)
 """
 

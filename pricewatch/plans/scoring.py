@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +11,13 @@ from pricewatch import config
 from pricewatch.operators import drift as D
 from pricewatch.operators import scoring as S
 from pricewatch.operators.features import FeatureEncoder
+from pricewatch.operators.model import LinearModel
 from pricewatch.operators.quantiles import exact_quantiles
+from pricewatch.plans import flows
 from pricewatch.plans import listings as L
 from pricewatch.plans import training as T
-from pricewatch.sources.tables import read_table
+from pricewatch.sources import storage
+from pricewatch.sources.tables import read_table, table_path
 
 REQUEST_KEEP = ["request_id"]
 
@@ -123,24 +128,26 @@ def regression_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trained_scorer(spark: SparkSession, data_dir: str, root: str | None = None) -> S.Scorer:
-    """The scorer around the model the training flow saved, reloaded from storage."""
-    from pricewatch.operators.model import LinearModel
-    from pricewatch.plans import flows
-    from pricewatch.sources import storage
-
-    root = root or storage.run_folder(spark, "training")
-    if not storage.path_exists(spark, storage.join_path(root, "model.json")):
+    """The saved scorer (encoder, fill values and model) of a listing table; trained and saved if there is none.
+
+    Without ``root``, each version of the table has its own scorer in the shared folder.
+    """
+    if root is None:
+        path = table_path(data_dir, "car_listings")
+        version = hashlib.sha256(repr((path, L.table_version(spark, path))).encode()).hexdigest()[:16]
+        root = storage.join_path(storage.shared_root(spark), "pricewatch", "scorers", version)
+    saved = storage.join_path(root, "scorer.json")
+    if not storage.path_exists(spark, saved):
         flows.train_price_model(spark, data_dir, root=root)
-    model = LinearModel.load(spark, storage.join_path(root, "model.json"))
-    return reference_scorer(spark, data_dir, model=model)
+        model = LinearModel.load(spark, storage.join_path(root, "model.json"))
+        storage.write_text(spark, saved, reference_scorer(spark, data_dir, model=model).to_json())
+    return S.Scorer.from_json(storage.read_text(spark, saved))
 
 
 def score_request_batch(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Score every request with the saved model; write scored rows and the quarantine of invalid ones."""
-    from pricewatch.sources import storage
-
     out_root = out_root or storage.run_folder(spark, "scoring")
-    scorer = trained_scorer(spark, data_dir, root=storage.join_path(out_root, "model"))
+    scorer = trained_scorer(spark, data_dir)
     scored = score_batch(requests(spark, data_dir), scorer)
     storage.write_table(scored, storage.join_path(out_root, "scored"))
     stored = spark.read.parquet(storage.join_path(out_root, "scored"))

@@ -61,5 +61,6 @@ def train_test_split(spark: SparkSession, data_dir: str, seed: int = 42, test_fr
 
 
 def reference_sample(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
+    """A seeded sample of feature rows, stored for drift monitoring."""
     feats = L.engineer_listing_features(spark, data_dir).drop(config.KEY, config.EVENT_TIME)
-    return TB.reference_sample(feats, n)
+    return storage.saved(TB.reference_sample(feats, n), "reference_sample")

@@ -17,6 +17,7 @@ from pricewatch.operators import model as M
 from pricewatch.operators import moments as MO
 from pricewatch.operators.features import FeatureEncoder, Standardizer
 from pricewatch.plans import listings as L
+from pricewatch.sources import storage
 
 FEATURES = FeatureEncoder().feature_names
 IDS = [config.KEY, config.EVENT_TIME]
@@ -85,9 +86,10 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors and spreads on the test rows, whose predicted and actual prices are stored beside."""
     feats = engineered(spark, data_dir)
     model = price_model(feats)
-    test = scored(test_rows(feats), model)
+    test = storage.saved(scored(test_rows(feats), model).select(*IDS, config.LABEL, "prediction"), "predicted_vs_actual")
     return M.evaluate(test, config.LABEL, "prediction").select(
         "rows", "rmse", "mae", "r2", "mape", "pred_min", "pred_max", "pred_mean", "pred_std",
         "actual_min", "actual_max", "actual_mean", "actual_std")
@@ -117,9 +119,10 @@ def test_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feature adds to each test prediction, stored for later explanations."""
     feats = engineered(spark, data_dir)
     model = price_model(feats)
-    return M.shap_values(model, test_rows(feats), train_rows(feats), IDS)
+    return storage.saved(M.shap_values(model, test_rows(feats), train_rows(feats), IDS), "shap_values")
 
 
 def shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:

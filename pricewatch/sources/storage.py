@@ -102,17 +102,20 @@ def join_path(root: str, *parts: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize a DataFrame in the shared checkpoint folder and restart its plan from there.
+    """Write a DataFrame to the shared folder and restart its plan from there.
 
     Iterative jobs (sequential quartile filters, fitted cleaning) otherwise
-    drag an ever deeper plan into every later query.  A reliable checkpoint
-    survives the loss of executors.
+    drag an ever deeper plan into every later query.  The files survive the
+    loss of executors, and later queries read only the columns they need.
     """
-    spark = df.sparkSession
-    root = shared_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return df.checkpoint(eager=True)
+    return saved(df, "intermediate")
+
+
+def saved(df: DataFrame, job: str, path: str | None = None) -> DataFrame:
+    """Write a job's output as Parquet, to a fresh run folder unless a path is given, and read it back."""
+    path = path or run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def read_reports(spark: SparkSession, log_root: str, since: str | None = None, until: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewatch.operators import drift as D
-from pricewatch.operators.drift_groups import drift_by_group
+from pricewatch.operators.drift_groups import grouped_column_drift
 from pricewatch.operators import scoring as S
 from pricewatch.sources import storage
 from pricewatch.sources.tables import read_stream
@@ -22,7 +22,7 @@ def hourly_features(requests: DataFrame, scorer: S.Scorer) -> DataFrame:
 def hourly_drift(current: DataFrame, reference: DataFrame, features: list[str]) -> DataFrame:
     """Per hour: rows, drifted columns, share and verdict; repeated requests count once."""
     current = current.dropDuplicates(["request_id"])
-    per_col = drift_by_group(reference, current, features, ["window_start"])
+    per_col = grouped_column_drift(reference, current, features, ["window_start"])
     summary = D.dataset_drift(per_col, by=["window_start"])
     sizes = current.groupBy("window_start").agg(F.count(F.lit(1)).alias("n_current"))
     return summary.join(sizes, "window_start").select("window_start", "n_current", "n_drifted", "drift_share",

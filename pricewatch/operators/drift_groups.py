@@ -19,6 +19,7 @@ from pricewatch import config
 from pricewatch.functions.stats import ks_p_value_udf
 from pricewatch.operators import drift as D
 from pricewatch.operators.ranks import prefix_sums
+from pricewatch.sources.storage import cut_lineage
 
 
 def reference_table(ref_counts: DataFrame) -> DataFrame:
@@ -74,20 +75,21 @@ def ecdf_tests(ref_counts: DataFrame, cur_counts: DataFrame, by: list[str],
                min_std: float = 0.001) -> DataFrame:
     """KS statistic and p-value, and the normed Wasserstein distance, per group and column."""
     keys = by + ["column_name"]
-    ref = reference_table(ref_counts).persist()
+    # Both tables are read several times below; stored, they are not planned and computed anew each time.
+    ref = cut_lineage(reference_table(ref_counts))
     tot_cur = cur_counts.groupBy(*keys).agg(F.sum("n_cur").alias("_m"))
     cur = prefix_sums(cur_counts, keys, "value", ["n_cur"]).join(tot_cur, keys)
     cur = cur.select(*keys, "value", "next_value", (F.col("cum_n_cur") / F.col("_m")).alias("_c"),
                      ((F.col("cum_n_cur") - F.col("n_cur")) / F.col("_m")).alias("_cb"), "_m")
     looked = _asof(cur, ref.select("column_name", "value", F.col("value").alias("_rv"), "_fr", "_fbr", "_gr"),
                    ["column_name"], "value", ["_rv", "_fr", "_fbr", "_gr"])
-    at_x = looked.select(
+    at_x = cut_lineage(looked.select(
         *keys, "value", "next_value", "_c", "_cb", "_m",
         F.coalesce(F.col("_fr"), F.lit(0.0)).alias("_fx"),
         F.when(F.col("_rv") == F.col("value"), F.col("_fbr")).otherwise(F.coalesce(F.col("_fr"), F.lit(0.0)))
         .alias("_fxb"),
         F.when(F.col("_rv").isNull(), F.lit(0.0)).otherwise(F.col("_gr") + F.col("_fr") * (F.col("value") - F.col("_rv")))
-        .alias("_gx"))
+        .alias("_gx")))
     # The level lookup: the smallest reference value whose F reaches the current level c.
     levels = _asof(at_x.select(*keys, "value", F.col("_c").alias("_lvl")),
                    ref.select("column_name", F.col("_fr").alias("_lvl"), F.col("value").alias("_q"), F.col("_gr").alias("_gq")),
@@ -155,3 +157,19 @@ def grouped_column_drift(reference: DataFrame, current: DataFrame, columns: list
         out = out.unionByName(p_)
     return info.join(out, keys, "left").select(*keys, "n_distinct", "method", "score",
                                               F.coalesce("drifted", F.lit(False)).alias("drifted"))
+
+
+def drift_by_group(reference: DataFrame, current: DataFrame, columns: list[str], by: list[str],
+                   pair_limit: int = 5_000_000) -> DataFrame:
+    """column_drift per group, choosing the plan by the size of the pairing it would need.
+
+    When groups x distinct reference values stays under ``pair_limit`` the
+    value counts of both sides are simply joined per group; above it the
+    reference is tabulated once and looked up, so the work grows with the
+    reference plus the current rows instead of with their product.
+    """
+    groups = current.select(*by).distinct().count()
+    ref_values = D.long_counts(reference, columns).count()
+    if groups * ref_values <= pair_limit:
+        return D.column_drift(D.side_counts(reference, current, columns, by=by), by=by)
+    return grouped_column_drift(reference, current, columns, by)

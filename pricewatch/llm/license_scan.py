@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,7 +54,8 @@ class Scanner:
         if not present:
             return len(words), 0, None, None, "", "", 0.0, []
         joined = b" ".join(words)
-        place = lambda offset: joined.count(b" ", 0, offset)
+        blanks = np.flatnonzero(np.frombuffer(joined, np.uint8) == 32)
+        place = lambda offset: int(np.searchsorted(blanks, offset))
         base = [(place(m.start()), label) for label, word, phrase in self.phrases if word in present
                 for m in phrase.finditer(joined)]
         found = []

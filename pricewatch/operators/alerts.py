@@ -19,18 +19,20 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def run_ids(df: DataFrame, keys: list[str], ts: str, cond: Column, tiebreak: str | None = None) -> DataFrame:
-    """Rows where cond holds, tagged with ``run_id``: equal ids mark one maximal run within a series."""
+def mark_runs(df: DataFrame, keys: list[str], ts: str, cond: Column, tiebreak: str | None = None) -> DataFrame:
+    """Every row with whether cond ``_holds`` and ``run_id``, the earlier rows of its series where it does not.
+
+    Equal ids mark one maximal run together with the row that ends it.
+    """
     order = [ts] + ([tiebreak] if tiebreak else [])
-    base = df.withColumn("_c", F.coalesce(cond, F.lit(False))).withColumn("_d", F.to_date(ts))
-    falses = base.groupBy(*keys, "_d").agg(F.count_if(~F.col("_c")).alias("_f"))
+    base = df.withColumn("_holds", F.coalesce(cond, F.lit(False))).withColumn("_d", F.to_date(ts))
+    falses = base.groupBy(*keys, "_d").agg(F.count_if(~F.col("_holds")).alias("_f"))
     wd = Window.partitionBy(*keys).orderBy("_d").rowsBetween(Window.unboundedPreceding, -1)
     offsets = falses.select(*keys, "_d", F.coalesce(F.sum("_f").over(wd), F.lit(0)).alias("_off"))
-    w = Window.partitionBy(*keys, "_d").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    counted = base.withColumn("_cum", F.sum(F.when(~F.col("_c"), 1).otherwise(0)).over(w))
-    tagged = counted.join(offsets, keys + ["_d"], "left")
-    return (tagged.where(F.col("_c")).withColumn("run_id", F.col("_off") + F.col("_cum"))
-            .drop("_c", "_d", "_cum", "_off"))
+    w = Window.partitionBy(*keys, "_d").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    counted = base.withColumn("_cum", F.coalesce(F.sum(F.when(~F.col("_holds"), 1).otherwise(0)).over(w), F.lit(0)))
+    return (counted.join(offsets, keys + ["_d"], "left").withColumn("run_id", F.col("_off") + F.col("_cum"))
+            .drop("_d", "_cum", "_off"))
 
 
 def episodes(df: DataFrame, keys: list[str], ts: str, cond: Column, hold_seconds,
@@ -43,7 +45,7 @@ def episodes(df: DataFrame, keys: list[str], ts: str, cond: Column, hold_seconds
     hold = hold_seconds if isinstance(hold_seconds, Column) else F.lit(float(hold_seconds))
     # One struct names a series: structs with null fields are equal to each other, null columns are not.
     series = df.withColumns({"_hold": hold, "_series": F.struct(*keys)})
-    runs = run_ids(series, ["_series"], ts, cond, tiebreak)
+    runs = mark_runs(series, ["_series"], ts, cond, tiebreak).where("_holds")
     spans = runs.groupBy("_series", "run_id").agg(F.min(ts).alias("started_at"), F.max(ts).alias("ended_at"))
     held = runs.join(spans, ["_series", "run_id"]).where(
         F.col(ts).cast("double") - F.col("started_at").cast("double") >= F.col("_hold"))
@@ -51,6 +53,23 @@ def episodes(df: DataFrame, keys: list[str], ts: str, cond: Column, hold_seconds
     return spans.join(fired, ["_series", "run_id"]).select("_series.*", "started_at", "fired_at", "ended_at")
 
 
+def standing_episodes(df: DataFrame, keys: list[str], ts: str, cond: Column, hold_seconds: Column,
+                      tiebreak: str | None = None) -> DataFrame:
+    """Firing episodes (keys..., started_at, fired_at, ended_at) of values that stand until the series' next row.
+
+    An episode ends with the row after its run, and has no end while there is
+    none.  It fires once it has lasted ``hold_seconds``.
+    """
+    series = df.withColumns({"_hold": hold_seconds, "_series": F.struct(*keys)})
+    holds, at = F.col("_holds"), F.col(ts)
+    runs = mark_runs(series, ["_series"], ts, cond, tiebreak).groupBy("_series", "run_id").agg(
+        F.min(F.when(holds, at)).alias("started_at"), F.max(F.when(holds, at)).alias("last_at"),
+        F.max(F.when(~holds, at)).alias("ended_at"), F.first("_hold").alias("_hold"))
+    fired = runs.withColumn("fired_at", F.col("started_at") + F.make_dt_interval(secs=F.col("_hold")))
+    return fired.where(F.coalesce("ended_at", "last_at") >= F.col("fired_at")).select(
+        "_series.*", "started_at", "fired_at", "ended_at")
+
+
 NOTIFY_SCHEMA = "rule string, severity string, notified_at timestamp, firing_instances array<string>"
 
 

@@ -14,7 +14,8 @@ from pricewatch.operators import clean as C
 from pricewatch.operators import features as FE
 from pricewatch.operators import profile as P
 from pricewatch.sources import storage
-from pricewatch.sources.tables import read_table
+from pricewatch.sources.schemas import CAR_LISTINGS
+from pricewatch.sources.tables import read_table, scan_csv, scan_documents
 
 
 def raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +45,13 @@ def ingest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest(raw_listings(spark, data_dir))
 
 
+def load_exports(spark: SparkSession, csv_path: str, json_path: str) -> DataFrame:
+    """Listings from headered CSV files and from JSON documents in one ingested table, with their ``source_format``."""
+    rows = scan_csv(spark, csv_path, CAR_LISTINGS).withColumn("source_format", F.lit("csv"))
+    documents = scan_documents(spark, json_path, CAR_LISTINGS).withColumn("source_format", F.lit("json"))
+    return ingest(rows.unionByName(documents))
+
+
 def snapshot_listings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Ingest the raw collection, store it as a snapshot with its warning counts, and return the snapshot."""
     root = root or storage.run_folder(spark, "ingestion")
@@ -247,8 +255,6 @@ def approx_distinct_levels(spark: SparkSession, data_dir: str, rsd: float = 0.01
     With a relative standard deviation of 1%, estimates fall within 5% of the
     exact count with overwhelming probability, in one pass and fixed memory.
     """
-    from pricewatch.sources.tables import read_table
-
     req = read_table(spark, data_dir, "score_requests")
     cols = P.string_columns(req)
     agg = req.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in cols])

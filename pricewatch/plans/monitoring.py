@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewatch.functions.expressions import rule_list
+from pricewatch.operators.alerts import standing_episodes
 from pricewatch.operators.profile import with_one_row
 from pricewatch.operators.ranks import global_row_number
 from pricewatch.sources.tables import read_table
@@ -99,6 +100,26 @@ def with_severity(decisions: DataFrame) -> DataFrame:
     return decisions.withColumns({"severity": sev, "messages": messages})
 
 
+#: (rule, condition on a check, hold in seconds, severity); a null condition counts as false.
+DRIFT_RULES = [
+    ("data_drift", "data_drift_detected", 300, "warning"),
+    ("performance_drift", "model_drift_detected", 600, "critical"),
+    ("features_drifted", "size(drifted_features) > 3", 600, "warning"),
+]
+
+
+def drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Episodes in which recorded checks of one monitor kept reporting drift for long enough to alert.
+
+    Checks without predictions say nothing about performance, so the earlier value stands.
+    """
+    rules = F.array(*[F.struct(F.lit(rule).alias("rule"), F.lit(severity).alias("severity"), F.lit(hold).alias("hold"),
+                               F.expr(condition).alias("met")) for rule, condition, hold, severity in DRIFT_RULES])
+    stacked = checks(spark, data_dir).select("monitor", "checked_at", "check_id", F.inline(rules)).where(
+        "rule <> 'performance_drift' or met is not null")
+    return standing_episodes(stacked, ["rule", "severity", "monitor"], "checked_at", F.col("met"), F.col("hold"), "check_id")
+
+
 def drift_history(spark: SparkSession, data_dir: str, as_of: str = "2025-01-01 00:00:00", days: int = 30) -> DataFrame:
     """Checks of the last N days before as_of in time order, with a running position and the latest flag."""
     end = F.to_timestamp(F.lit(as_of))

@@ -362,3 +362,23 @@ ORACLE_SQL.update({
     "level_counts": LEVEL_COUNTS_SQL,
     "one_hot_levels": ONE_HOT_LEVELS_SQL,
 })
+
+DRIFT_ALERTS_SQL = """
+WITH checks AS (SELECT DISTINCT ON (check_id) * FROM drift_checks),
+stacked AS (
+  SELECT 'data_drift' AS rule, 'warning' AS severity, monitor, 300 AS hold, checked_at, check_id,
+         coalesce(data_drift_detected, false) AS met FROM checks
+  UNION ALL SELECT 'performance_drift', 'critical', monitor, 600, checked_at, check_id, model_drift_detected
+  FROM checks WHERE model_drift_detected IS NOT NULL
+  UNION ALL SELECT 'features_drifted', 'warning', monitor, 600, checked_at, check_id,
+         coalesce(len(drifted_features) > 3, false) FROM checks),
+marked AS (SELECT *, coalesce(sum((NOT met)::INT) OVER (PARTITION BY rule, monitor ORDER BY checked_at, check_id
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS run FROM stacked),
+runs AS (SELECT rule, severity, monitor, hold, run, min(checked_at) FILTER (WHERE met) AS started_at,
+           max(checked_at) FILTER (WHERE met) AS last_at, max(checked_at) FILTER (WHERE NOT met) AS ended_at
+         FROM marked GROUP BY ALL)
+SELECT rule, severity, monitor, started_at, started_at + to_seconds(hold) AS fired_at, ended_at
+FROM runs WHERE coalesce(ended_at, last_at) >= started_at + to_seconds(hold)
+"""
+
+ORACLE_SQL["drift_alerts"] = DRIFT_ALERTS_SQL

@@ -228,8 +228,8 @@ def model_gates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- selection
 
-def correlation_select_frame(spark: SparkSession, m: MO.Moments, threshold: float = 0.1,
-                             collinear: float = 0.9) -> DataFrame:
+def correlation_ranking(m: MO.Moments, threshold: float = 0.1, collinear: float = 0.9) -> list[tuple]:
+    """(feature, r, rank, candidate, selected) per feature: correlated with the label, not with a stronger feature."""
     R, const = MO.correlation_matrix(m)
     p = len(m.names) - 1
     names = m.names[:p]
@@ -242,14 +242,14 @@ def correlation_select_frame(spark: SparkSession, m: MO.Moments, threshold: floa
         earlier = cands[:k]
         if not any(not np.isnan(R[i, j]) and abs(R[i, j]) > collinear for j in earlier):
             selected.add(i)
-    rows = [(names[i], r_y[i], rank.get(i), i in rank, i in selected) for i in range(p)]
-    return spark.createDataFrame(rows, "feature string, r double, rank int, candidate boolean, selected boolean")
+    return [(names[i], r_y[i], rank.get(i), i in rank, i in selected) for i in range(p)]
 
 
 def correlation_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features with |r| >= 0.1 against price, strongest first, minus those collinear with an earlier one."""
     m = MO.total(MO.compute_moments(train_rows(engineered(spark, data_dir)), FEATURES, config.LABEL))
-    return correlation_select_frame(spark, m)
+    return spark.createDataFrame(correlation_ranking(m),
+                                 "feature string, r double, rank int, candidate boolean, selected boolean")
 
 
 def drop_collinear(spark: SparkSession, data_dir: str, threshold: float = 0.9) -> DataFrame:
@@ -291,19 +291,41 @@ def combined_select(spark: SparkSession, data_dir: str, threshold: float = 0.05)
     return frame.withColumn("passed_screen", F.col("feature").isin(list(screened)))
 
 
-def select_features(spark: SparkSession, features: DataFrame, method: str = "rfecv", cv_folds: int = 5,
-                    fold_key: str = config.KEY) -> DataFrame:
-    """Dispatch to rfecv, correlation or combined selection on a feature table; other methods fail."""
-    folds = MO.compute_moments(features.withColumn("_fold", F.floor(F.col(fold_key) / 5) % cv_folds),
-                               FEATURES, config.LABEL, by="_fold")
-    if method == "rfecv":
-        return rfecv_frame(spark, MO.rfecv(folds))
-    if method == "correlation":
-        return correlation_select_frame(spark, MO.total(folds))
-    if method == "combined":
-        m = MO.total(folds)
-        R, const = MO.correlation_matrix(m)
-        p = len(FEATURES)
-        cands = [i for i in range(p) if not const[i] and not const[p] and abs(R[i, p]) >= 0.05]
-        return rfecv_frame(spark, MO.rfecv(folds, candidates=cands))
-    raise ValueError(f"unknown selection method: {method}")
+SELECTION_METHODS = ("rfecv", "correlation", "combined")
+
+
+def kept_features(folds: dict[object, MO.Moments], method: str) -> list[str]:
+    """The features that a method keeps, in table order, from the moments of five folds; other names are an error.
+
+    ``rfecv`` eliminates features by cross-validated error, ``correlation``
+    screens them by their correlations, ``combined`` does a wider screen and
+    then the elimination.
+    """
+    if method not in SELECTION_METHODS:
+        raise ValueError(f"unknown selection method: {method}")
+    screened = None
+    if method != "rfecv":
+        ranking = correlation_ranking(MO.total(folds), threshold=0.1 if method == "correlation" else 0.05)
+        screened = [i for i, row in enumerate(ranking) if row[-1]]
+        if method == "correlation" or not screened:
+            return [FEATURES[i] for i in screened]
+    result = MO.rfecv(folds, candidates=screened)
+    return [f for f, keep in zip(result.features, result.support) if keep]
+
+
+def selection_folds(features: DataFrame) -> dict[object, MO.Moments]:
+    return fold_moments(features, F.floor(F.col(config.KEY) / 5) % 5)
+
+
+def select_features(features: DataFrame, method: str = "rfecv") -> DataFrame:
+    """The columns that the named method keeps, with the label."""
+    return features.select(*kept_features(selection_folds(features), method), config.LABEL)
+
+
+def compare_selection_methods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each selection method keeps of the feature table, and by how many percent that reduces it."""
+    folds = selection_folds(engineered(spark, data_dir))
+    kept = {method: kept_features(folds, method) for method in SELECTION_METHODS}
+    n = len(FEATURES)
+    return spark.createDataFrame([(m, n, len(k), k, 100.0 * (n - len(k)) / n) for m, k in kept.items()],
+                                 "method string, n_initial int, n_selected int, selected array<string>, reduction_pct double")

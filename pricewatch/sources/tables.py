@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricewatch.sources.schemas import SCHEMAS
 
@@ -54,5 +55,14 @@ def scan_documents(spark: SparkSession, path: str, schema, fmt: str = "json", wh
 
 
 def scan_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a headered CSV file with a declared schema."""
-    return spark.read.option("header", True).schema(schema).csv(path)
+    """Read headered CSV files with a declared schema whose columns are found by name.
+
+    Quotes within quoted fields are doubled, and such fields may hold line
+    breaks.  An empty field is null, a quoted empty one an empty string.  A
+    column that the header lacks is an error.
+    """
+    raw = spark.read.csv(path, header=True, enforceSchema=False, multiLine=True, quote='"', escape='"', nullValue="\0")
+    missing = [f.name for f in schema if f.name not in raw.columns]
+    if missing:
+        raise ValueError(f"columns missing from {path}: {missing}")
+    return raw.select(*[F.col(f.name).cast(f.dataType) for f in schema])

@@ -66,3 +66,12 @@ def test_series_with_a_null_label_fire_like_labelled_ones(spark):
     found = A.episodes(df, ["instance", "mount_point"], "ts", F.col("value") > 90, 300, tiebreak="sample_id").collect()
     assert {(r.mount_point, r.started_at, r.fired_at, r.ended_at) for r in found} == {
         (mount, ts(0), ts(5), ts(7)) for mount in (None, "/data")}
+
+
+def test_standing_values_last_until_the_next_row(spark):
+    # Off, on at 1 and 3, off at 9; on again at 20 without a later row, so its end is open and it has not lasted yet.
+    rows = [("a", ts(m), m, on) for m, on in ((0, False), (1, True), (3, True), (9, False), (20, True))]
+    rows += [(None, ts(m), m, True) for m in (0, 6)]
+    df = spark.createDataFrame(rows, "monitor string, at timestamp, k long, on boolean")
+    found = A.standing_episodes(df, ["monitor"], "at", F.col("on"), F.lit(300), "k").collect()
+    assert {tuple(r) for r in found} == {("a", ts(1), ts(6), ts(9)), (None, ts(0), ts(5), None)}

@@ -24,13 +24,13 @@ def test_clean_names_normalizes_and_rejects_clashes(spark):
 
 def test_median_mode_and_constant_fill(spark):
     df = nans_to_nulls(spark.createDataFrame(
-        [(1.0, "A", None), (2.0, "B", "Full"), (float("nan"), None, "Partial"), (4.0, "A", None), (5.0, "B", None)],
+        [(7.5, "red", None), (20.0, "blue", "Full"), (float("nan"), "red", "Partial"), (11.0, None, None), (9.0, "blue", None)],
         "x double, c string, service_history string"))
     med = C.MedianImputer.fit(df, ["x"])
-    assert med.medians["x"] == 3.0
-    assert [r.x for r in med.transform(df).collect()] == [1.0, 2.0, 3.0, 4.0, 5.0]
+    assert med.medians["x"] == 10.0
+    assert [r.x for r in med.transform(df).collect()] == [7.5, 20.0, 10.0, 11.0, 9.0]
     mode = C.ModeImputer.fit(df, ["c"])
-    assert mode.modes["c"] == "A"  # A and B tie; the smallest wins
+    assert mode.modes["c"] == "blue"  # both colours occur twice; the smallest wins
     filled = C.fill_constant(df, {"service_history": "None"})
     assert filled.where(F.col("service_history") == "None").count() == 3
     empty = spark.createDataFrame([(None,), (None,)], "c string")
@@ -38,20 +38,20 @@ def test_median_mode_and_constant_fill(spark):
 
 
 def test_drop_duplicates_keeps_one_copy(spark):
-    df = spark.createDataFrame([(1, "A"), (2, "B"), (3, "C"), (1, "A"), (2, "B"), (None, None), (None, None)],
+    df = spark.createDataFrame([(40, "van"), (41, "van"), (40, "van"), (40, None), (None, None), (40, None), (None, None), (40, "van")],
                                "k long, v string")
     assert C.drop_duplicate_rows(df).count() == 4
 
 
 def test_iqr_removes_planted_extremes_sequentially(spark):
     rng = np.random.default_rng(3)
-    values = list(rng.normal(100, 15, 100)) + [300, 350, -50, -100]
+    values = list(rng.uniform(40, 60, 90)) + [7000, 900, -1]
     df = spark.createDataFrame([(float(v), float(i % 7)) for i, v in enumerate(values)], "a double, b double")
     kept, report = C.iqr_filter(df, ["a", "b"])
     got = sorted(r.a for r in kept.collect())
-    assert 300 not in got and 350 not in got and -50 not in got and -100 not in got
+    assert len(got) == 90 and 40 <= got[0] and got[-1] <= 60
     rep = {r.column_name: r for r in report.collect()}
-    assert rep["a"].rows_before == 104 and rep["b"].rows_before == 104 - rep["a"].removed
+    assert rep["a"].rows_before == 93 and rep["b"].rows_before == 93 - rep["a"].removed
     q1, q3 = np.quantile(values, [0.25, 0.75])
     assert rep["a"].q1 == pytest.approx(q1) and rep["a"].q3 == pytest.approx(q3)
 
@@ -72,30 +72,30 @@ def test_coerce_types_truncates_and_nulls_junk(spark):
     assert [r.make_year for r in C.coerce_types(nums, ["make_year"], []).collect()] == [2020, None, None]
 
 
-def test_business_rules_keep_rows_one_four_five(spark):
-    df = spark.createDataFrame(list(zip([10000.0, -5000.0, 30000.0, 0.0, 25000.0], [2020, 1850, 2026, 2022, 2010],
-                                        [0, 1, -1, 2, 3])), "price_usd double, make_year long, accidents_reported long")
+def test_business_rules_remove_impossible_listings(spark):
+    df = spark.createDataFrame([(0.0, 1900, 0), (812.5, 2025, 7), (-0.01, 2003, 1), (640.0, 1899, 0), (55.0, 2031, -2)],
+                               "price_usd double, make_year long, accidents_reported long")
     kept, report = C.apply_business_rules(df, as_of_year=2025)
-    assert sorted(r.price_usd for r in kept.collect()) == [0.0, 10000.0, 25000.0]
+    assert sorted(r.price_usd for r in kept.collect()) == [0.0, 812.5]
     assert {r.rule: r.removed for r in report.collect()} == {
         "price_nonnegative": 1, "year_in_range": 2, "accidents_nonnegative": 1}
 
 
 def test_age_flag_ordinal_and_interactions(spark):
-    df = spark.createDataFrame(list(zip([2020, 2018, 2022, 2010], [0, 1, 3, 0], ["Complete", "None", "Partial", "Odd"])),
+    df = spark.createDataFrame([(1999, 4, "Partial"), (2024, 0, "Unheard of"), (2007, 0, "Full"), (2013, 1, "None")],
                                "make_year long, accidents_reported long, service_history string")
     out = df.select(FE.derive_age(F.col("make_year"), 2025).alias("age"),
                     FE.threshold_flag(F.col("accidents_reported")).alias("flag"),
                     FE.ordinal_encode(F.col("service_history"), {"None": 0, "Partial": 1, "Full": 2, "Complete": 2})
                     .alias("svc")).collect()
-    assert [r.age for r in out] == [5, 7, 3, 15]
-    assert [r.flag for r in out] == [0, 1, 1, 0]
-    assert [r.svc for r in out] == [2, 0, 1, 0]
+    assert [r.age for r in out] == [26, 1, 18, 12]
+    assert [r.flag for r in out] == [1, 0, 0, 1]
+    assert [r.svc for r in out] == [1, 0, 2, 0]
     nan_flag = spark.createDataFrame([(float("nan"),)], "a double").select(FE.threshold_flag(F.col("a"))).first()[0]
     assert nan_flag == 0
-    feats = spark.createDataFrame(list(zip([2, 5, 10, 15], [0, 1, 1, 0])), "car_age long, has_accident int")
+    feats = spark.createDataFrame([(8, 1), (3, 0), (21, 1)], "car_age long, has_accident int")
     inter = FE.interaction_features(feats).collect()
-    assert [r.accident_age for r in inter] == [0, 5, 10, 0]
+    assert [r.accident_age for r in inter] == [8, 0, 21]
 
 
 def test_one_hot_drops_first_sorted_level_and_unknowns_give_zeros(spark):

@@ -101,3 +101,15 @@ def test_scan_prunes_columns_and_pushes_filters(spark, small_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(listed_at), GreaterThanOrEqual(listed_at" in plan
     assert "ReadSchema: struct<listed_at:timestamp,price_usd:double>" in plan
+
+
+def test_selection_methods_keep_features_in_table_order(spark, small_dir):
+    report = {r.method: r for r in training.compare_selection_methods(spark, small_dir).collect()}
+    assert set(report) == set(training.SELECTION_METHODS)
+    for r in report.values():
+        assert r.selected == [f for f in training.FEATURES if f in r.selected] and r.n_selected == len(r.selected) > 0
+        assert r.reduction_pct == pytest.approx(100 * (24 - r.n_selected) / 24)
+    feats = listings.engineer_listing_features(spark, small_dir)
+    assert training.select_features(feats, "correlation").columns == [*report["correlation"].selected, "price_usd"]
+    with pytest.raises(ValueError, match="unknown"):
+        training.select_features(feats, "best")

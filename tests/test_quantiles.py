@@ -7,7 +7,7 @@ from pricewatch.operators.quantiles import exact_quantiles
 @pytest.mark.parametrize("limit", [3, 50_000])
 def test_exact_quantiles_match_numpy(spark, limit):
     rng = np.random.default_rng(7)
-    vals = np.concatenate([rng.normal(100, 15, 500), [300, 350, -50, -100], np.full(200, 7.0)])
+    vals = np.concatenate([rng.exponential(3, 600), [1e6, -2e5, 0.0], np.full(150, 2.5)])
     groups = rng.integers(0, 3, len(vals))
     rows = [(int(g), float(v), float(v) * 2 if i % 5 else None) for i, (g, v) in enumerate(zip(groups, vals))]
     df = spark.createDataFrame(rows, "g long, a double, b double")

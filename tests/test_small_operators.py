@@ -1,10 +1,12 @@
 """Small operators on invented rows."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from pricewatch.operators import features as FE
 from pricewatch.operators import profile as P
 from pricewatch.sources import storage
+from pricewatch.sources.tables import scan_csv, scan_documents
 
 
 def test_align_drop_and_bool(spark):
@@ -37,3 +39,19 @@ def test_report_log_round_trip(spark, tmp_path):
     storage.append_report(spark, rep.withColumn("recorded_at", F.to_timestamp(F.lit("2024-12-01 10:00:00"))), root)
     assert storage.read_reports(spark, root, since="2024-11-15").count() == 1
     assert storage.read_reports(spark, root).count() == 2
+
+
+def test_csv_columns_are_found_by_name_and_text_stays_as_it_is(spark, tmp_path):
+    # Made-up fields that a careless reader would damage.
+    (tmp_path / "a.csv").write_text('note,id,price\n"two\r\nlines, ""quoted"" \\",1,0.1\n"",2,\n, 3 ,1e-7\n None ,4,5\n', newline="")
+    rows = scan_csv(spark, str(tmp_path), spark.createDataFrame([], "id long, price double, note string").schema).collect()
+    assert [tuple(r) for r in rows] == [(1, 0.1, 'two\r\nlines, "quoted" \\'), (2, None, ""), (3, 1e-7, None), (4, 5.0, " None ")]
+    with pytest.raises(ValueError, match="colour"):
+        scan_csv(spark, str(tmp_path), spark.createDataFrame([], "id long, colour string").schema)
+
+
+def test_documents_are_filtered_and_projected_without_their_id(spark, tmp_path):
+    (tmp_path / "a.json").write_text('{"_id": "x", "k": 1, "v": "a"}\n{"_id": "y", "v": ""}\n')
+    schema = spark.createDataFrame([], "_id string, k long, v string").schema
+    assert [tuple(r) for r in scan_documents(spark, str(tmp_path), schema).collect()] == [(1, "a"), (None, "")]
+    assert [tuple(r) for r in scan_documents(spark, str(tmp_path), schema, where="k = 1", columns=["v"]).collect()] == [("a",)]

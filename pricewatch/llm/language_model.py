@@ -2,32 +2,39 @@
 
 The model is an interpolated modified Kneser-Ney trigram model (Chen and
 Goodman, 1999).  Its counts, continuation counts and discounts are grouped and
-joined in Spark by n-gram.  The training sample is bounded, so the finished
-tables are small enough to send to every executor, where each document looks up
-its own n-grams without a shuffle.
+joined in Spark by n-gram, from the whole texts of one half of the trusted documents.
+
+The logarithm of an interpolated probability is a sum of weights: one for each
+n-gram that the model knows, one for each context that passes on to lower orders.
+A document's score is thus the sum over its n-grams of count times weight.  The
+commonest n-grams are sent to every executor; the others of each document are
+counted and joined with the weights by n-gram, so the model may be of any size.
 
 A document is kept while its perplexity is at most a quantile of that of the
-trusted documents in its language.  One half of the trusted documents trains the
-model; all of the other half set the thresholds, as texts the model has not seen.  Words are blank-separated, ASCII letters in
-lower case.  A null or blank text has no perplexity and is not kept.
+trusted documents in its language.  All trusted documents that did not train the
+model set the thresholds, as texts the model has not seen.  Words are
+blank-separated, ASCII letters in lower case.  A null or blank text has no
+perplexity and is not kept.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewatch.llm.common import stored, words_of
+from pricewatch.llm.common import stored
 from pricewatch.llm.word_hashes import BASE, hash_words
 
-#: Trusted documents in the training sample, and words taken from each, from a seeded place on.
-TRAIN_DOCUMENTS = 3000
-TRAIN_WORDS = 1000
+#: N-grams whose weights every executor holds; those of all others are joined.
+COMMON = 1_000_000
+#: Bits that tell which other n-grams the model may know; where many are set, the join gets more rows to drop.
+FILTER_BITS = 1 << 28
 #: The share of trusted documents that the threshold of their language keeps.
 KEPT_SHARE = 0.98
 #: Trusted documents that a language needs for a threshold of its own.
@@ -42,58 +49,40 @@ def _key(*words: np.ndarray) -> np.ndarray:
     return key
 
 
-@dataclass
-class Table:
-    """Values by n-gram; a missing one has the value ``default``."""
-
-    keys: np.ndarray
-    values: np.ndarray
-
-    @classmethod
-    def of(cls, rows: DataFrame, words: list[str], value: str) -> "Table":
-        """Collect a table of the model; keys are made on the executors, so twelve bytes a row reach the driver."""
-
-        @F.pandas_udf("long")
-        def key(ngrams: pd.DataFrame) -> pd.Series:
-            return pd.Series(_key(*[ngrams[w].to_numpy().view(np.uint64) for w in words]).view(np.int64))
-
-        # Arrow columns, as a list of Row objects would take many times their size on the driver.
-        found = rows.select(key(F.struct(*words)).alias("key"), F.col(value).cast("float").alias("value")).toArrow()
-        keys = found["key"].to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        return cls(keys[order], found["value"].to_numpy()[order])
-
-    def get(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if not len(self.keys):
-            return np.zeros(len(keys), bool), np.zeros(len(keys), np.float32)
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return self.keys[at] == keys, self.values[at]
+def _ngrams(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct n-grams of a text, how often each ends at a word, and how often it is a word's context."""
+    before = np.concatenate((np.array([START, START], np.uint64), words))
+    u, v = before[:-2], before[1:-1]
+    keys, at = np.unique(np.concatenate((_key(words), _key(v, words), _key(u, v, words), _key(v), _key(u, v))),
+                         return_inverse=True)
+    ends = 3 * len(words)
+    return keys, np.bincount(at[:ends], minlength=len(keys)), np.bincount(at[ends:], minlength=len(keys))
 
 
 @dataclass
-class Model:
-    """Probabilities of seen n-grams, and what their contexts leave for unseen ones."""
+class Common:
+    """The weights of the commonest n-grams, by key, and a bit for each hash of another one."""
 
     unseen: float
-    one: Table
-    two: Table
-    three: Table
-    left_one: Table
-    left_two: Table
+    keys: np.ndarray
+    gain: np.ndarray
+    left: np.ndarray
+    others: np.ndarray
 
-    def perplexity(self, text: bytes | None) -> float | None:
+    def measure(self, text: bytes | None) -> tuple:
+        """The words of a text, the sum of the weights held here, and its n-grams whose weights may be elsewhere."""
         words = hash_words((text or b"").lower().split())
         if not len(words):
-            return None
-        start = np.array([START, START], dtype=np.uint64)
-        u, v = np.concatenate((start, words))[:-2], np.concatenate((start[1:], words))[:-1]
-        seen, p = self.one.get(_key(words))
-        p = np.where(seen, p, self.unseen)
-        for table, left, context in ((self.two, self.left_one, (v,)), (self.three, self.left_two, (u, v))):
-            known, share = left.get(_key(*context))
-            seen, own = table.get(_key(*context, words))
-            p = np.where(seen, own, np.where(known, share, 1.0) * p)
-        return float(np.exp(-np.mean(np.log(p))))
+            return 0, 0.0, [], [], []
+        keys, ends, contexts = _ngrams(words)
+        total, known = len(words) * np.log(self.unseen), np.zeros(len(keys), bool)
+        if len(self.keys):
+            at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+            known = self.keys[at] == keys
+            total += ends[known] @ self.gain[at[known]] + contexts[known] @ self.left[at[known]]
+        bit = keys % np.uint64(FILTER_BITS)
+        rest = ~known & (self.others[bit >> np.uint64(5)] >> (bit & np.uint64(31)) & np.uint64(1)).astype(bool)
+        return (len(words), float(total), keys[rest].view(np.int64), ends[rest].astype(np.int32), contexts[rest].astype(np.int32))
 
 
 def _discounts(counts: DataFrame, count: str) -> list[float]:
@@ -114,8 +103,20 @@ def _discounted(counts: DataFrame, count: str, context: list[str]) -> tuple[Data
     return joined.withColumn("own", (F.col(count) - off) / F.col("total")), left
 
 
-def train(texts: DataFrame) -> Model:
-    """Fit the model on the words of ``text``."""
+def _keyed(rows: DataFrame, words: list[str], n: str, gain: Column, left: Column) -> DataFrame:
+    @F.pandas_udf("long")
+    def key(ngrams: pd.DataFrame) -> pd.Series:
+        return pd.Series(_key(*[ngrams[w].to_numpy().view(np.uint64) for w in words]).view(np.int64))
+
+    return rows.select(key(F.struct(*words)).alias("key"), F.col(n).alias("n"), gain.cast("float").alias("gain"), left.cast("float").alias("left"))
+
+
+def train(texts: DataFrame) -> tuple[float, DataFrame]:
+    """Fit the model on all words of ``text``: the probability of an unknown word, and (key, n, gain, left).
+
+    ``gain`` is what an n-gram adds to the logarithm of the probability that lower
+    orders give its last word, ``left`` what it adds as the context of any word.
+    """
 
     def trigrams(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         start = np.array([START, START], np.uint64)
@@ -134,45 +135,75 @@ def train(texts: DataFrame) -> Model:
     rest = left0.first()["left"] or 1.0
     unseen = rest / (one.count() + 1)  # the unknown word is one more of the vocabulary
     p1 = own1.select("w", (F.col("own") + unseen).alias("p"))
+    none = F.lit(0.0)
     own2, left1 = _discounted(two, "n", ["v"])
-    p2 = stored(own2.join(p1, "w").select("v", "w", (F.col("own") + F.col("left") * F.col("p")).alias("p")), "model")
+    lower = F.col("left") * F.col("p")
+    p2 = stored(own2.join(p1, "w").select("v", "w", "n", (F.col("own") + lower).alias("p"), F.log1p(F.col("own") / lower).alias("gain")), "model")
     own3, left2 = _discounted(three, "n", ["u", "v"])
-    p3 = own3.join(p2, ["v", "w"]).select("u", "v", "w", (F.col("own") + F.col("left") * F.col("p")).alias("p"))
-    return Model(unseen, Table.of(p1, ["w"], "p"), Table.of(p2, ["v", "w"], "p"),
-                 Table.of(p3, ["u", "v", "w"], "p"), Table.of(left1, ["v"], "left"),
-                 Table.of(left2, ["u", "v"], "left"))
-
-
-def sample_words(texts: DataFrame, words: int = TRAIN_WORDS) -> DataFrame:
-    """A run of at most ``words`` words of each text, from a place that its id decides."""
-    split = words_of(F.col("text"))
-    start = F.pmod(F.xxhash64("id"), F.greatest(F.lit(1), F.size(split) - words + 1)).cast("int")
-    return texts.select(F.array_join(F.slice(split, start + 1, F.lit(words)), " ").alias("text"))
-
-
-def perplexity(model: Model, text: Column, spark) -> Column:
-    shared = spark.sparkContext.broadcast(model)
-
-    @F.pandas_udf("double")
-    def measure(texts: pd.Series) -> pd.Series:
-        return pd.Series([shared.value.perplexity(t) for t in texts], dtype="float64")
-
-    return measure(text.cast("binary"))
+    short = [_keyed(one.join(p1, "w"), ["w"], "n", F.log(F.col("p") / unseen), none),
+             _keyed(p2, ["v", "w"], "n", F.col("gain"), none),
+             _keyed(left1, ["v"], "total", none, F.log("left")), _keyed(left2, ["u", "v"], "total", none, F.log("left"))]
+    once = reduce(DataFrame.unionByName, short).groupBy("key").agg(
+        F.max("n").alias("n"), *[F.sum(c).cast("float").alias(c) for c in ("gain", "left")])
+    long = _keyed(own3.join(p2.select("v", "w", "p"), ["v", "w"]), ["u", "v", "w"], "n", F.log1p(F.col("own") / lower), none)
+    return unseen, stored(once.unionByName(long), "model")
+
+
+def _split(unseen: float, weights: DataFrame, common: int) -> tuple[Common, DataFrame]:
+    """The weights of at most ``common`` n-grams, the most frequent ones, and the table of all others."""
+    step = F.floor(8 * F.log2("n"))
+    least, held = None, 0
+    for r in sorted(weights.groupBy(step.alias("step")).count().collect(), reverse=True):
+        held += r["count"]
+        if held > common:
+            break
+        least = r["step"]
+    often = F.lit(False) if least is None else step >= least
+    # Arrow columns, as a list of Row objects would take many times their size on the driver.
+    found = weights.where(often).select("key", "gain", "left").toArrow()
+    keys = found["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    rest = weights.where(~often)
+    bit = F.col("key").bitwiseAND(F.lit(FILTER_BITS - 1))
+    bits = rest.select(F.shiftright(bit, 5).cast("int").alias("at"), F.expr("shiftleft(1L, cast(key & 31 as int))").alias("bit"))
+    set_ = bits.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
+    others = np.zeros(FILTER_BITS // 32, np.uint32)
+    others[set_["at"].to_numpy()] = set_["bits"].to_numpy().astype(np.uint32)
+    return Common(unseen, keys[order], found["gain"].to_numpy()[order], found["left"].to_numpy()[order], others), rest
+
+
+def perplexities(texts: DataFrame, unseen: float, weights: DataFrame, common: int = COMMON) -> DataFrame:
+    """The rows of ``texts`` with the perplexity of their ``text`` in its place."""
+    often, rest = _split(unseen, weights, common)
+    shared = texts.sparkSession.sparkContext.broadcast(often)
+
+    @F.pandas_udf("n_words long, known double, key array<long>, ends array<int>, contexts array<int>")
+    def measure(texts_: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([shared.value.measure(t) for t in texts_], columns=["n_words", "known", "key", "ends", "contexts"])
+
+    others = [c for c in texts.columns if c != "text"]
+    # Stored, so that a row keeps its number in both uses.
+    measured = stored(texts.select(*others, F.monotonically_increasing_id().alias("row_"), measure(F.col("text").cast("binary")).alias("m"))
+                      .select(*others, "row_", "m.*"), "ngrams")
+    ngrams = measured.select("row_", F.inline(F.arrays_zip("key", "ends", "contexts")))
+    sums = ngrams.join(rest, "key").groupBy("row_").agg(
+        F.sum(F.col("ends") * F.col("gain") + F.col("contexts") * F.col("left")).alias("joined"))
+    total = F.col("known") + F.coalesce("joined", F.lit(0.0))
+    return measured.join(sums, "row_", "left").select(
+        *others, F.when(F.col("n_words") > 0, F.exp(-total / F.col("n_words"))).alias("perplexity"))
 
 
 def judge_documents(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    lang_col: str = "lang", kept_share: float = KEPT_SHARE) -> DataFrame:
+                    lang_col: str = "lang", kept_share: float = KEPT_SHARE, common: int = COMMON) -> DataFrame:
     """(id, lang, perplexity, threshold, kept) for every document; ``trusted_ids`` (id) names the trusted ones.
 
     Languages with few trusted documents take the threshold of all languages.
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     trusted = trusted_ids.select("id").distinct()
-    # The sample's ids are chosen first, so that texts of no other document move.
     half = F.pmod(F.xxhash64("id", F.lit(7)), F.lit(2))
-    ids = trusted.where(half == 0).orderBy(F.xxhash64(F.lit(42), "id"), "id").limit(TRAIN_DOCUMENTS)
-    model = train(stored(sample_words(source.join(F.broadcast(ids), "id")), "training"))
-    scored = stored(source.select("id", "lang", perplexity(model, F.col("text"), docs.sparkSession).alias("perplexity")), "perplexity")
+    unseen, weights = train(source.join(trusted.where(half == 0), "id", "left_semi"))
+    scored = stored(perplexities(source, unseen, weights, common), "perplexity")
     known = scored.where("perplexity is not null").join(trusted.where(half == 1), "id")
     limit = F.percentile_approx("perplexity", F.lit(kept_share), F.lit(10_000)).alias("own")
     by_lang = known.groupBy("lang").agg(limit, F.count("*").alias("n")).where(F.col("n") >= MIN_TRUSTED)

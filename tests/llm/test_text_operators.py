@@ -1,8 +1,10 @@
 """The corpus operators on rows made up for these tests, against brute-force versions."""
 
 import hashlib
+import math
 import random
 import re
+from collections import Counter
 
 import pytest
 import xxhash
@@ -218,3 +220,50 @@ def test_held_out_junk_has_higher_perplexity_than_trusted_prose(spark):
     kept = {r.id: r.kept for r in language_model.judge_documents(corpus, trusted).collect()}
     assert len(kept) == len(rows) and sum(kept[i] for i in range(150, 200)) >= 45
     assert not any(kept[1000 + i] for i in range(20)) and kept[2000] is False
+
+
+def kneser_ney(texts):
+    """Perplexity under an interpolated modified Kneser-Ney trigram model of all words of the texts."""
+    three = Counter(g for t in texts for w in [["", "", *t.split()]] for g in zip(w, w[1:], w[2:]))
+    two = Counter(g[1:] for g in three)
+    one = Counter(g[1:] for g in two)
+
+    def discounted(counts):
+        n1, n2, n3, n4 = (max(1, sum(c == i for c in counts.values())) for i in (1, 2, 3, 4))
+        y = n1 / (n1 + 2 * n2)
+        off = [min(max(i - (i + 1) * y * b / a, 0.05), i - 0.05) for i, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
+        total, left = Counter(), Counter()
+        for g, c in counts.items():
+            total[g[:-1]] += c
+            left[g[:-1]] += off[min(c, 3) - 1]
+        return lambda g: ((counts[g] - off[min(counts[g], 3) - 1]) / total[g[:-1]] if g in counts else 0,
+                          left[g[:-1]] / total[g[:-1]] if g[:-1] in total else 1)
+
+    orders = [discounted(counts) for counts in (one, two, three)]
+
+    def perplexity(text):
+        words = ["", "", *text.split()]
+        logs = 0
+        for g in zip(words, words[1:], words[2:]):
+            p = 1 / (len(one) + 1)
+            for n, order in enumerate(orders, 1):
+                own, left = order(g[-n:])
+                p = own + left * p
+            logs += math.log(p)
+        return math.exp(-logs / (len(words) - 2))
+
+    return perplexity
+
+
+@pytest.mark.parametrize("common", [0, 300, 1_000_000])
+def test_every_word_of_the_training_half_counts(spark, common):
+    rng = random.Random(5)
+    texts = {i: " ".join(prose(rng, 2500 if i % 5 == 0 else 40, 90)) for i in range(40)}
+    corpus = spark.createDataFrame([(i, t, "en") for i, t in texts.items()] * 2, "doc_id long, text string, lang string")
+    trusted = spark.createDataFrame([(i,) for i in range(30)], "id long")
+    half = {r.id for r in trusted.where(F.pmod(F.xxhash64("id", F.lit(7)), F.lit(2)) == 0).collect()}
+    expected = kneser_ney([texts[i] for i in half] * 2)
+    found = language_model.judge_documents(corpus, trusted, common=common).collect()
+    assert len(found) == 80
+    for r in found:
+        assert r.perplexity == pytest.approx(expected(texts[r.id]), rel=1e-6)

@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-#: (label, pattern of the name, a word that every match contains)
+#: (label, pattern of the name, words of which every match contains one; joined spellings such as gpl3 are words of their own)
 NAMES = [
     ("0bsd", r"(?:0bsd|bsd zero clause(?: license)?|zero clause bsd)", "0bsd bsd"),
     ("afl-3.0", r"academic free license(?: v| version)?(?: 3(?: 0)?)?", "academic"),
-    ("agpl-3.0", r"(?:agpl ?v?3(?: 0)?|(?:gnu )?affero general public license(?: v| version)?(?: 3(?: 0)?)?)", "agpl agplv3 affero"),
+    ("agpl-3.0", r"(?:agpl ?v?3(?: 0)?|(?:gnu )?affero general public license(?: v| version)?(?: 3(?: 0)?)?)", "agpl agpl3 agplv3 affero"),
     ("apache-1.1", r"apache(?: software)? license(?: v| version)? 1 1", "apache"),
-    ("apache-2.0", r"apache(?: software)?(?: license)?(?: v| version)? ?2(?: 0)?", "apache"),
+    ("apache-2.0", r"apache(?: software)?(?: license)?(?: v| version)? ?2(?: 0)?", "apache apache2"),
     ("artistic-1.0", r"artistic license(?: v| version)? 1(?: 0)?", "artistic"),
     ("artistic-2.0", r"artistic(?: license)?(?: v| version)? 2(?: 0)?", "artistic"),
     ("blueoak-1.0", r"blue ?oak model license(?: 1 0 0)?", "blueoak blue"),
@@ -39,24 +39,24 @@ NAMES = [
     ("cecill-2.1", r"cecill(?: 2 1)?", "cecill"),
     ("cpl-1.0", r"common public license(?: v| version)?(?: 1 0)?", "common"),
     ("ecl-2.0", r"educational community license(?: v| version)?(?: 2 0)?", "educational"),
-    ("epl-1.0", r"(?:epl|eclipse public license)(?: v| version)? ?1(?: 0)?", "epl eclipse"),
-    ("epl-2.0", r"(?:epl|eclipse public license)(?: v| version)? ?2(?: 0)?", "epl eclipse"),
+    ("epl-1.0", r"(?:epl|eclipse public license)(?: v| version)? ?1(?: 0)?", "epl epl1 eclipse"),
+    ("epl-2.0", r"(?:epl|eclipse public license)(?: v| version)? ?2(?: 0)?", "epl epl2 eclipse"),
     ("eupl-1.2", r"(?:eupl(?: 1 [12])?|european union public licen[cs]e)", "eupl european"),
     ("gfdl-1.3", r"(?:gfdl(?: 1 [123])?|gnu free documentation license)", "gfdl documentation"),
-    ("gpl-1.0", r"(?:gpl ?v?1|general public license(?: as published by the free software foundation)?(?: either)?(?: v| version) 1)(?: 0)?", "gpl gplv1 general"),
-    ("gpl-2.0", r"(?:gpl ?v?2|general public license(?: as published by the free software foundation)?(?: either)?(?: v| version) 2)(?: 0)?", "gpl gplv2 general"),
-    ("gpl-3.0", r"(?:gpl ?v?3|general public license(?: as published by the free software foundation)?(?: either)?(?: v| version) 3)(?: 0)?", "gpl gplv3 general"),
+    ("gpl-1.0", r"(?:gpl ?v?1|general public license(?: as published by the free software foundation)?(?: either)?(?: v| version) 1)(?: 0)?", "gpl gpl1 gplv1 general"),
+    ("gpl-2.0", r"(?:gpl ?v?2|general public license(?: as published by the free software foundation)?(?: either)?(?: v| version) 2)(?: 0)?", "gpl gpl2 gplv2 general"),
+    ("gpl-3.0", r"(?:gpl ?v?3|general public license(?: as published by the free software foundation)?(?: either)?(?: v| version) 3)(?: 0)?", "gpl gpl3 gplv3 general"),
     ("hpnd", r"historical permission notice and disclaimer", "historical"),
     ("ipl-1.0", r"ibm public license(?: v| version)?(?: 1 0)?", "ibm"),
     ("isc", r"isc license", "isc"),
-    ("lgpl-2.0", r"(?:lgpl ?v?2(?: 0)?|library general public license(?: v| version)?(?: 2(?: 0)?)?)", "lgpl lgplv2 library"),
-    ("lgpl-2.1", r"(?:lgpl ?v?2 1|lesser general public license(?: v| version)? 2 1)", "lgpl lgplv2 lesser"),
-    ("lgpl-3.0", r"(?:lgpl ?v?3(?: 0)?|lesser general public license(?: v| version)? 3(?: 0)?)", "lgpl lgplv3 lesser"),
+    ("lgpl-2.0", r"(?:lgpl ?v?2(?: 0)?|library general public license(?: v| version)?(?: 2(?: 0)?)?)", "lgpl lgpl2 lgplv2 library"),
+    ("lgpl-2.1", r"(?:lgpl ?v?2 1|lesser general public license(?: v| version)? 2 1)", "lgpl lgpl2 lgplv2 lesser"),
+    ("lgpl-3.0", r"(?:lgpl ?v?3(?: 0)?|lesser general public license(?: v| version)? 3(?: 0)?)", "lgpl lgpl3 lgplv3 lesser"),
     ("lppl-1.3", r"(?:lppl(?: 1 3c?)?|latex project public license)", "lppl latex"),
     ("mit-0", r"(?:mit 0|mit no attribution)", "mit"),
     ("mit", r"(?:mit license|expat license|x11 license)", "license"),
-    ("mpl-1.1", r"(?:mpl|mozilla public license)(?: v| version)? ?1 [01]", "mpl mozilla"),
-    ("mpl-2.0", r"(?:mpl|mozilla public license)(?: v| version)? ?2(?: 0)?", "mpl mozilla"),
+    ("mpl-1.1", r"(?:mpl|mozilla public license)(?: v| version)? ?1 [01]", "mpl mpl1 mozilla"),
+    ("mpl-2.0", r"(?:mpl|mozilla public license)(?: v| version)? ?2(?: 0)?", "mpl mpl2 mozilla"),
     ("ms-pl", r"(?:ms pl|microsoft public license)", "microsoft ms"),
     ("ms-rl", r"(?:ms rl|microsoft reciprocal license)", "microsoft ms"),
     ("mulan-2.0", r"mulan(?: permissive software license| psl)(?: v| version)?(?: ?2(?: 0)?)?", "mulan"),

@@ -5,6 +5,8 @@ import math
 import random
 import re
 from collections import Counter
+from re._constants import ASSERT_NOT, BRANCH, IN, LITERAL, MAX_REPEAT, RANGE, SUBPATTERN
+from re._parser import parse
 
 import pytest
 import xxhash
@@ -194,6 +196,37 @@ def test_license_labels_and_places(spark):
     assert found[6].labels == "bsd-3-clause" and found[7].labels == "cc-by-nc-4.0"
 
 
+def a_match(rng, parsed):
+    """A random string that a parsed regular expression matches."""
+    out = ""
+    for op, value in parsed:
+        if op is LITERAL:
+            out += chr(value)
+        elif op is IN:
+            kind, first = rng.choice(value)
+            out += chr(first) if kind is LITERAL else chr(rng.randint(*first)) if kind is RANGE else "x"
+        elif op is BRANCH:
+            out += a_match(rng, rng.choice(value[1]))
+        elif op is MAX_REPEAT:
+            out += "".join(a_match(rng, value[2]) for _ in range(rng.randint(value[0], min(value[1], 12))))
+        elif op is SUBPATTERN:
+            out += a_match(rng, value[3])
+        else:
+            assert op is ASSERT_NOT
+    return out
+
+
+def test_no_text_that_a_license_rule_matches_lacks_its_keywords():
+    rng, scanner = random.Random(6), license_scan.Scanner()
+    for rule, pattern in scanner.rules:
+        parsed = parse(rule.pattern)
+        for _ in range(300):
+            text = a_match(rng, parsed)
+            assert pattern.search(text.encode()) and set(rule.keywords) & set(text.split()), (rule.label, text)
+    for text, label in [("Released under GPL3", "gpl-3.0"), ("License: Apache2", "apache-2.0"), ("MPL2", "mpl-2.0"), ("EPL2", "epl-2.0")]:
+        assert label in scanner.scan(text.encode())[5].split(",")
+
+
 def test_better_detections_suppress_those_within_them():
     outer, inner, apart = (-1, -6, 2, 10, "a", 0.9), (0, -2, 3, 12, "b", 0.6), (0, -3, 4, 14, "c", 0.6)
     assert license_scan.surviving([inner, apart, outer]) == [outer, apart]

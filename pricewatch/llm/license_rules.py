@@ -4,6 +4,7 @@ Texts are matched in lower case with every run of other characters than
 letters and digits replaced by one blank, so ``BSD-3-Clause`` reads
 ``bsd 3 clause``.  ``NAMES`` are hand-written patterns for the names of
 licenses; each also gives rules for notices and tags that contain the name.
+``SHORT_NAMES`` are identifiers and abbreviations, which give only such rules.
 """
 
 from __future__ import annotations
@@ -82,6 +83,85 @@ NAMES = [
     ("zpl-2.1", r"(?:zpl(?: 2 [01])?|zope public license)", "zpl zope"),
 ]
 
+#: (label, SPDX identifier without its version and usual short names, version).  Many are ordinary words, so they
+#: count only in tags and notices.  A short name without version means the last license listed under it.
+SHORT_NAMES = [
+    ("0bsd", "0bsd", ""),
+    ("afl-3.0", "afl", "3 0"),
+    ("agpl-3.0", "agpl", "3 0"),
+    ("apache-1.1", "apache|asl", "1 1"),
+    ("apache-2.0", "apache|asl", "2 0"),
+    ("artistic-1.0", "artistic", "1 0"),
+    ("artistic-2.0", "artistic", "2 0"),
+    ("blueoak-1.0", "blueoak|blue oak", "1 0 0"),
+    ("bsd-1-clause", "bsd 1 clause|bsd 1", ""),
+    ("bsd-2-clause", "bsd 2 clause|bsd 2", ""),
+    ("bsd-3-clause", "bsd 3 clause|bsd 3", ""),
+    ("bsd-4-clause", "bsd 4 clause|bsd 4", ""),
+    ("bsd", "bsd", ""),
+    ("bsl-1.0", "bsl|boost", "1 0"),
+    ("busl-1.1", "busl", "1 1"),
+    ("cc0-1.0", "cc0|cc zero", "1 0"),
+    ("cc-by-nc-nd-4.0", "cc by nc nd", "4 0"),
+    ("cc-by-nc-sa-4.0", "cc by nc sa", "4 0"),
+    ("cc-by-nc-4.0", "cc by nc", "4 0"),
+    ("cc-by-nd-4.0", "cc by nd", "4 0"),
+    ("cc-by-sa-3.0", "cc by sa", "3 0"),
+    ("cc-by-sa-4.0", "cc by sa", "4 0"),
+    ("cc-by-3.0", "cc by", "3 0"),
+    ("cc-by-4.0", "cc by", "4 0"),
+    ("cddl-1.0", "cddl", "1 0"),
+    ("cecill-2.1", "cecill", "2 1"),
+    ("cpl-1.0", "cpl", "1 0"),
+    ("ecl-2.0", "ecl", "2 0"),
+    ("epl-1.0", "epl", "1 0"),
+    ("epl-2.0", "epl", "2 0"),
+    ("eupl-1.2", "eupl", "1 2"),
+    ("gfdl-1.3", "gfdl|fdl", "1 3"),
+    ("gpl-1.0", "gpl", "1 0"),
+    ("gpl-2.0", "gpl", "2 0"),
+    ("gpl-3.0", "gpl", "3 0"),
+    ("gpl", "gpl", ""),
+    ("hpnd", "hpnd", ""),
+    ("ipl-1.0", "ipl", "1 0"),
+    ("isc", "isc", ""),
+    ("lgpl-2.0", "lgpl", "2 0"),
+    ("lgpl-2.1", "lgpl", "2 1"),
+    ("lgpl-3.0", "lgpl", "3 0"),
+    ("lgpl", "lgpl", ""),
+    ("lppl-1.3", "lppl", "1 3[ac]?"),
+    ("mit-0", "mit 0", ""),
+    ("mit", "mit|expat|x11", ""),
+    ("mpl-1.1", "mpl", "1 1"),
+    ("mpl-2.0", "mpl", "2 0"),
+    ("ms-pl", "ms pl|mspl", ""),
+    ("ms-rl", "ms rl|msrl", ""),
+    ("mulan-2.0", "mulanpsl|mulan psl", "2 0"),
+    ("ncsa", "ncsa|uiuc", ""),
+    ("odbl-1.0", "odbl", "1 0"),
+    ("odc-by-1.0", "odc by", "1 0"),
+    ("ofl-1.1", "ofl|sil ofl", "1 1"),
+    ("openssl", "openssl", ""),
+    ("osl-3.0", "osl", "3 0"),
+    ("php-3.01", "php", "3 01"),
+    ("postgresql", "postgresql", ""),
+    ("python-2.0", "python|psf", "2 0"),
+    ("qpl-1.0", "qpl", "1 0"),
+    ("ruby", "ruby", ""),
+    ("sspl-1.0", "sspl", "1 0"),
+    ("unicode", "unicode 3 0|unicode dfs 2015|unicode dfs 2016|unicode tou|unicode", ""),
+    ("unlicense", "unlicense", ""),
+    ("upl-1.0", "upl", "1 0"),
+    ("vim", "vim", ""),
+    ("w3c", "w3c", ""),
+    ("wtfpl", "wtfpl", ""),
+    ("zlib", "zlib", ""),
+    ("zpl-2.1", "zpl", "2 1"),
+]
+
+#: Names of software, under which other things are available too; they need the word "licensed".
+SOFTWARE = {"openssl", "php", "postgresql", "python", "ruby", "unicode", "vim"}
+
 #: (label, characteristic sentence of the license's own text, a word of it)
 TEXTS = [
     ("apache-2.0", r"you may not use this file except in compliance with the license", "compliance"),
@@ -115,12 +195,32 @@ class Signature:
     score: float
 
 
+def short_names() -> list[tuple[str, str, tuple[str, ...], bool]]:
+    """(label, pattern, keywords, whether it also names software) of every short name."""
+    newest = {name: label for label, names, _ in SHORT_NAMES for name in names.split("|")}
+    found = []
+    for label, names, version in SHORT_NAMES:
+        for name in names.split("|"):
+            major = version.split(" ")[0]
+            # "2 0" is also written "2"; another version than the listed ones is another license.
+            exact = rf" ?v?{version.removesuffix(' 0')}{'(?: 0)?' * version.endswith(' 0')}"
+            bare = r"(?! v?[0-9]{1,2}(?![^ ]))"
+            forms = [exact] * bool(version) + [bare] * (newest[name] == label)
+            first = name.split(" ")[0]
+            joined = (f"{first}{major}", f"{first}v{major}") if version and first == name else ()
+            found.append((label, f"{name}(?:{'|'.join(forms)})", (first, *joined), name in SOFTWARE))
+    return found
+
+
 def signatures() -> list[Signature]:
     """All rules in order of priority: license texts, tags, notices, plain names."""
     tag = r"(?:spdx license identifier|license identifier|license field) {}"
-    notice = (r"(?:licensed|released|distributed|available|published|provided|made available)(?: to you)? under"
-              r"(?: the)?(?: terms of)?(?: the)?(?: gnu| creative commons)? {}(?: licen[cs]e)?")
+    under = r"(?: to you)? under(?: the)?(?: terms of)?(?: the)?(?: gnu| creative commons)? {}(?: licen[cs]e)?"
+    notice = r"(?:licensed|released|distributed|available|published|provided|made available)" + under
     rules = [Signature(label, text, tuple(words.split()), 3, 1.0) for label, text, words in TEXTS]
     for priority, form, score in ((2, tag, 0.95), (1, notice, 0.9), (0, "{}", 0.6)):
         rules += [Signature(label, form.format(name), tuple(words.split()), priority, score) for label, name, words in NAMES]
+        if priority:
+            rules += [Signature(label, (f"licensed{under}" if software and priority == 1 else form).format(name), words, priority, score)
+                      for label, name, words, software in short_names()]
     return rules

@@ -12,8 +12,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from pricewatch.llm import (decontamination, language_model, license_scan, link_graph, quality_rules, relative_parse,
-                            simhash, suffix_array)
+from pricewatch.llm import (decontamination, language_model, license_rules, license_scan, link_graph, quality_rules,
+                            relative_parse, simhash, suffix_array)
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -227,6 +227,26 @@ def test_no_text_that_a_license_rule_matches_lacks_its_keywords():
         assert label in scanner.scan(text.encode())[5].split(",")
 
 
+TAGS = """0BSD AFL-3.0 AGPL-3.0-only Apache-1.1 Apache-2.0 Artistic-1.0 Artistic-2.0 BlueOak-1.0.0 BSD-1-Clause BSD-2-Clause
+BSD-3-Clause BSD-4-Clause BSL-1.0 BUSL-1.1 CC0-1.0 CC-BY-NC-ND-4.0 CC-BY-NC-SA-4.0 CC-BY-NC-4.0 CC-BY-ND-4.0 CC-BY-SA-3.0
+CC-BY-SA-4.0 CC-BY-3.0 CC-BY-4.0 CDDL-1.0 CECILL-2.1 CPL-1.0 ECL-2.0 EPL-1.0 EPL-2.0 EUPL-1.2 GFDL-1.3-or-later GPL-1.0-only
+GPL-2.0-or-later GPL-3.0-only HPND IPL-1.0 ISC LGPL-2.0-only LGPL-2.1-or-later LGPL-3.0-only LPPL-1.3c MIT-0 MIT MPL-1.1 MPL-2.0
+MS-PL MS-RL MulanPSL-2.0 NCSA ODbL-1.0 ODC-By-1.0 OFL-1.1 OpenSSL OSL-3.0 PHP-3.01 PostgreSQL Python-2.0 QPL-1.0 Ruby SSPL-1.0
+Unicode-DFS-2016 Unlicense UPL-1.0 Vim W3C WTFPL Zlib ZPL-2.1""".split()
+
+
+def test_every_license_is_found_by_its_identifier():
+    scanner = license_scan.Scanner()
+    names = [label for label, _, _ in license_rules.NAMES]
+    assert len(TAGS) == len(names)
+    for tag, label in zip(TAGS, names):
+        for text in (f"// SPDX-License-Identifier: {tag}\nint x;", f"This file is licensed under {tag}, see below."):
+            assert [d["label"] for d in scanner.scan(text.encode())[7]] == [label], text
+    for text, labels in [("Licensed under the GPL.", "gpl"), ("released under AFL 2.1", ""), ("available under Python", ""),
+                         ("MIT and Ruby", ""), ("Licensed under MIT. 2020 ff", "mit")]:
+        assert scanner.scan(text.encode())[5] == labels, text
+
+
 def test_better_detections_suppress_those_within_them():
     outer, inner, apart = (-1, -6, 2, 10, "a", 0.9), (0, -2, 3, 12, "b", 0.6), (0, -3, 4, 14, "c", 0.6)
     assert license_scan.surviving([inner, apart, outer]) == [outer, apart]

@@ -2,8 +2,8 @@
 
 A seed is a mask over consecutive words: positions marked 0 may differ.  The
 masked hashes of every document position are matched with those of the
-benchmark items; around each hit the aligned words are compared, and enough
-equal ones make a leak.  The benchmark side is broadcast in blocks of bounded
+benchmark items; around each hit the aligned words are compared in every
+overlap that covers the seed, and enough equal ones make a leak.  The benchmark side is broadcast in blocks of bounded
 size, so documents are never shuffled and a larger benchmark only adds passes.
 
 Words are runs of letters and digits in lower case.  A null text has none.
@@ -22,10 +22,12 @@ from pricewatch.llm.common import row_key, stored
 #: Masks of six compared words; together they hit most passages with every fifth word replaced.
 MASKS = ["111111", "11101011", "110110011"]
 SPAN = max(map(len, MASKS))
-#: Words that are compared around a hit, and the share of them that must be equal.
+#: Words of an overlap, and the share of them that must be equal.
 OVERLAP_WORDS = 13
 MIN_EQUAL = 0.8
-#: Seeds in one broadcast; a seed takes about 250 bytes.
+#: How far before a seed an overlap that covers it can start.
+LEAD = OVERLAP_WORDS - min(map(len, MASKS))
+#: Seeds in one broadcast; a seed takes about 300 bytes.
 SEEDS_AT_ONCE = 100_000
 
 
@@ -52,10 +54,22 @@ def benchmark_seeds(benchmark: DataFrame, id_col: str, text_col: str) -> DataFra
     seeds = placed.select("item_id", "words", "at", F.explode(_seeds("words", F.col("at"))).alias("seed"))
     ends = seeds.groupBy("item_id", "words", "seed").agg(F.min("at").alias("a"), F.max("at").alias("b"))
     at = ends.select("item_id", "words", "seed", F.explode(F.array_distinct(F.array("a", "b"))).alias("at"))
-    first = F.greatest(F.lit(0), F.least(F.col("at") - (OVERLAP_WORDS - SPAN) // 2, F.size("words") - OVERLAP_WORDS))
+    first = F.greatest(F.lit(0), F.col("at") - LEAD)
     return at.withColumn("first", first).select(
         "item_id", "seed", (F.col("at") - F.col("first")).alias("lead"),
-        F.slice("words", F.col("first") + 1, F.lit(OVERLAP_WORDS)).alias("around"))
+        F.slice("words", F.col("first") + 1, F.col("at") - F.col("first") + OVERLAP_WORDS).alias("around"))
+
+
+def _best_overlap(around: Column, passage: Column, missing: Column) -> Column:
+    """(similarity, back): the largest share of equal words in an overlap, and minus the place of the first such one.
+
+    ``passage`` lacks the first ``missing`` words, which lie before the document.
+    """
+    width = F.least(F.lit(OVERLAP_WORDS), F.size(around))
+    equal = F.transform(around, lambda h, i: F.when(h == F.get(passage, i - missing), 1).otherwise(0))
+    return F.array_max(F.transform(F.sequence(F.lit(0), F.size(around) - width), lambda at: F.struct(
+        (F.aggregate(F.slice(equal, at + 1, width), F.lit(0), lambda n, e: n + e) / width).alias("similarity"),
+        (-at).alias("back"))))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -78,12 +92,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         # Only the words around a hit leave the join, not the whole document.
         first = F.greatest(F.lit(0), start)
         hits = hashed.join(F.broadcast(part), "seed").select(
-            "id", "item_id", "around", first.alias("first_word"), (first - start).alias("missing"),
-            F.slice("words", first + 1, F.lit(OVERLAP_WORDS)).alias("passage"))
-        same = F.filter("around", lambda h, i: h == F.get("passage", i - F.col("missing")))
+            "id", "item_id", "around", start.alias("start"), (first - start).alias("missing"),
+            F.slice("words", first + 1, F.lit(LEAD + OVERLAP_WORDS)).alias("passage"))
         # As a generator's output, the comparison stays out of the join's condition.
-        found.append(hits.select("id", "item_id", "first_word", F.inline(F.array(F.struct(
-            (F.size(same) / F.size("around")).alias("similarity"))))))
+        best = hits.select("id", "item_id", "start", F.inline(F.array(_best_overlap(F.col("around"), F.col("passage"), F.col("missing")))))
+        found.append(best.select("id", "item_id", "similarity", F.greatest(F.lit(0), F.col("start") - F.col("back")).alias("first_word")))
     return (reduce(DataFrame.unionByName, found).where(F.col("similarity") >= MIN_EQUAL)
             .groupBy("id", "item_id").agg(F.max("similarity").alias("similarity"), F.min("first_word").cast("long").alias("first_word")))
 

@@ -183,6 +183,18 @@ def test_benchmark_passages_are_found_with_substituted_words(spark, docs):
     assert decontamination.find_leaks(corpus.where("false"), bench).count() == 0
 
 
+@pytest.mark.parametrize("n_words", [20, 38, 59])
+def test_passages_with_every_fifth_word_replaced_are_found_wherever_that_starts(spark, n_words):
+    rng = random.Random(7)
+    item = [f"bench{i}" for i in range(n_words)]
+    rows = [(first, " ".join(prose(rng, 10 * first) + ["other" if i % 5 == first else w for i, w in enumerate(item)] + prose(rng, 9)))
+            for first in range(5)]
+    leaks = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                                       spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert {r.id: r.similarity for r in leaks} == {first: pytest.approx(11 / 13) for first in range(5)}
+    assert all(10 * r.id <= r.first_word < 10 * r.id + n_words for r in leaks)
+
+
 def test_license_labels_and_places(spark):
     rows = [(1, "Released under the MIT License. The  Apache-License, too: mit\nlicense"), (2, None), (3, ""),
             (4, "GNU General Public License, version 3"), (5, "summit license, mit licenses"),

@@ -15,7 +15,8 @@ from pricewatch.llm.queries import SHARDS
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass every quality rule of the web policy."""
-    return quality_rules.rule_ledger(docs, keep_row=True).where(quality_rules.passes("web-1")).select("row.*")
+    insults = quality_rules.learn_insults(docs, table(spark, sf_dir, "labels"))
+    return quality_rules.rule_ledger(docs, keep_row=True, insults=insults).where(quality_rules.passes("web-1")).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@ and one bit per failed rule; a policy is a named, versioned set of rules, so a
 new policy or the effect of leaving a rule out is a bitwise operation over the
 stored ledger and never reads the texts again.
 
-A null text counts as an empty one.  Input columns other than the id and the
-text are not read, so their names cannot clash with the ledger's.
+Insults are a list of English words and those that labelled documents teach for
+each language.  A null text counts as an empty one.  Input columns other than the
+id, the text and, for learned insults, the language are not read, so their names cannot clash with the ledger's.
 """
 
 from __future__ import annotations
@@ -16,11 +17,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewatch.llm.common import words_of
+from pricewatch.llm.common import stored, words_of
 
 #: Common English insults, matched as whole words in any case.
 INSULTS = ["clown", "disgusting", "dumb", "idiot", "imbecile", "loser", "moron", "pathetic",
            "scum", "stupid", "trash", "vermin", "worthless"]
+#: A word is learned as an insult where at least so many toxic documents of a language hold it, this share of them
+#: all, and where toxic ones are this share of the documents that hold it.
+MIN_TOXIC = 3
+MIN_TOXIC_SHARE = 0.01
+MIN_PURITY = 0.8
 
 
 @dataclass(frozen=True)
@@ -57,19 +63,52 @@ def passes(policy: str, failures: str = "failures") -> Column:
     return F.col(failures).bitwiseAND(F.lit(policy_mask(policy))) == 0
 
 
-def rule_ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep_row: bool = False) -> DataFrame:
+def _letters(text: Column) -> Column:
+    """The runs of letters of a text in lower case."""
+    return F.split(F.lower(text), r"[^\p{L}\p{M}]+")
+
+
+def held_out(doc_id: Column) -> Column:
+    """Whether a labelled document is left out of the learning, to measure what was learned."""
+    return F.pmod(F.xxhash64(doc_id, F.lit(11)), F.lit(5)) == 0
+
+
+def learn_insults(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  lang_col: str = "lang") -> dict[str, list[str]]:
+    """By language, the words typical of documents that ``labels`` (doc_id, toxic) call toxic."""
+    known = labels.where("toxic is not null").where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang is not null")
+    # The empty word stands in every document once, so its counts are those of the documents.
+    words = texts.join(known, "doc_id").select("lang", "toxic", F.explode(
+        F.array_union(F.array(F.lit("")), _letters(F.coalesce("text", F.lit(""))))).alias("word"))
+    counts = words.groupBy("lang", "word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).where(F.col("toxic") >= MIN_TOXIC)
+    pure = stored(counts.where((F.col("word") == "") | (F.col("toxic") >= MIN_PURITY * F.col("n"))), "insults")
+    all_ = pure.where("word = ''").select("lang", F.col("toxic").alias("all"))
+    found = pure.where("word <> ''").join(F.broadcast(all_), "lang").where(F.col("toxic") >= MIN_TOXIC_SHARE * F.col("all"))
+    insults: dict[str, list[str]] = {}
+    for row in found.where(~F.col("word").isin(INSULTS)).orderBy("lang", "word").collect():
+        insults.setdefault(row["lang"], []).append(row["word"])
+    return insults
+
+
+def rule_ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep_row: bool = False,
+                insults: dict[str, list[str]] | None = None, lang_col: str = "lang") -> DataFrame:
     """One row per document: its id, the measurements and ``failures``, a bit per failed rule.
 
+    ``insults`` by language count besides the English ones.
     ``keep_row`` adds the whole input row as the struct ``row``.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     row = [F.struct("*").alias("row")] if keep_row else []
     kept = ["row"] if keep_row else []
-    words = docs.select(F.col(id_col), *row, text.alias("text_"), words_of(F.col(text_col)).alias("words"))
+    learned = F.lit(0)
+    for lang, terms in (insults or {}).items():
+        learned = F.when(F.col(lang_col) == lang, F.size(F.filter(_letters(text), lambda w: w.isin(terms)))).otherwise(learned)
+    words = docs.select(F.col(id_col), *row, learned.alias("n_learned"), text.alias("text_"), words_of(F.col(text_col)).alias("words"))
     # A phrase is three consecutive words; its hash stands for it within the document.
     phrase = lambda i: F.xxhash64(F.get("words", i), F.get("words", i + 1), F.get("words", i + 2))
     counted = words.select(
-        id_col, *kept, "text_", F.size("words").cast("long").alias("n_words"),
+        id_col, *kept, "text_", "n_learned", F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.filter(F.split("text_", "\n"), lambda s: s.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
         F.regexp_replace("text_", r"[^#*$%&|<>\p{Lu}]+", "").alias("marks"),
@@ -99,7 +138,7 @@ def rule_ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(covered, F.lit(0).cast("long")).alias("n_repeat_words"),
         F.length(F.regexp_replace("marks", r"[^\p{Lu}]+", "")).cast("long").alias("n_capitals"),
-        F.regexp_count("text_", F.lit(insult)).cast("long").alias("n_insults"))
+        (F.regexp_count("text_", F.lit(insult)) + F.col("n_learned")).cast("long").alias("n_insults"))
     # Emitting the measurements through a generator keeps a later filter on them above this step:
     # merged into it, the optimizer would repeat the array expressions within each other.
     measured = found.select(id_col, *kept, F.inline(F.array(measures)))

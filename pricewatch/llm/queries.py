@@ -14,7 +14,8 @@ SHARDS = 24
 
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's measurements, failed rules and whether the web policy keeps it."""
-    ledger = quality_rules.rule_ledger(table(spark, data_dir, "documents"))
+    docs = table(spark, data_dir, "documents")
+    ledger = quality_rules.rule_ledger(docs, insults=quality_rules.learn_insults(docs, table(spark, data_dir, "labels")))
     return ledger.withColumns({"base_failed": ~quality_rules.passes("base-1"), "kept": quality_rules.passes("web-1")})
 
 

@@ -66,6 +66,22 @@ def test_quality_measures_equal_brute_force(docs, texts):
     assert quality_rules.rule_ledger(empty(docs)).count() == 0
 
 
+def test_insults_of_each_language_are_learned_from_labels(spark):
+    """The texts and their insults are made up for the test."""
+    rng = random.Random(8)
+    bad = {"fr": ["zutalor", "vilénix"], "de": ["grimmbold", "schurkox"]}
+    rows = [(i, " ".join(prose(rng, 60) + (bad[lang] if i % 4 == 0 else ["Grimmbold", "schurkox"] if lang == "fr" else [])), lang)
+            for i in range(200) for lang in [("fr", "de")[i // 4 % 2]]]
+    corpus = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id long, toxic int")
+    insults = quality_rules.learn_insults(corpus, labels)
+    assert insults == {lang: sorted(words) for lang, words in bad.items()}
+    unseen = labels.where(quality_rules.held_out(F.col("doc_id")))
+    found = quality_rules.rule_ledger(corpus, insults=insults).join(unseen, "doc_id").collect()
+    bit = 1 << [rule.name for rule in quality_rules.RULES].index("insults")
+    assert {r.toxic for r in found} == {0, 1} and all(bool(r.failures & bit) == bool(r.toxic) for r in found)
+
+
 def test_ablation_counts_documents_that_one_rule_removes(docs):
     ledger = quality_rules.rule_ledger(docs)
     rows = {r.rule: (r.failed, r.removed_by_it_alone) for r in quality_rules.ablation(ledger, "base-1").collect()}

@@ -3,7 +3,8 @@
 Trusted hosts pass trust to the hosts they link to (personalised PageRank);
 blocked hosts pass distrust to the hosts that link to them (the same on the
 reversed links).  A host is blocked where its share of distrust exceeds a
-threshold, whatever the number of its pages.
+threshold, whatever the number of its pages, and where most of its links lead to
+blocked hosts in the end, so a few bad links among many do not block it.
 
 A null address, or one without ``://``, has an empty host and path.
 """
@@ -21,7 +22,7 @@ DAMPING = 0.85
 #: Rounds end when scores change by less than this in all, of a sum of one.
 TOLERANCE = 1e-4
 MAX_ROUNDS = 50
-#: A host is blocked from this share of distrust among its trust and distrust.
+#: A host is blocked from this share of distrust among its trust and distrust, and of links that lead to blocked hosts.
 MAX_DISTRUST = 0.5
 
 
@@ -105,8 +106,27 @@ def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, toleran
     return scores
 
 
+def exposure(links: DataFrame, seeds: DataFrame) -> DataFrame:
+    """(host, exposure): how likely a walk along ``links`` (src, dst, n) reaches one of ``seeds`` (host), where it can."""
+    start = stored(seeds.select("host").distinct().withColumn("exposure", F.lit(1.0)), "host_scores")
+    out = links.groupBy("src").agg(F.sum("n").alias("out"))
+    shares = stored(links.join(out, "src").join(start.select(F.col("host").alias("src")), "src", "left_anti")
+                    .select("src", "dst", (F.col("n") / F.col("out")).alias("part")), "host_links")
+    scores = start
+    for _ in range(MAX_ROUNDS):
+        moved = shares.join(scores, shares["dst"] == scores["host"]).groupBy("src").agg(
+            F.sum(F.col("exposure") * F.col("part")).alias("exposure"))
+        new = stored(moved.withColumnRenamed("src", "host").unionByName(start), "host_scores")
+        change = new.join(scores.withColumnRenamed("exposure", "old"), "host", "left").agg(
+            F.max(F.col("exposure") - F.coalesce("old", F.lit(0.0)))).first()[0] or 0.0
+        scores = new
+        if change < TOLERANCE:
+            break
+    return scores
+
+
 def judge_hosts(hosts: DataFrame, links: DataFrame, max_distrust: float = MAX_DISTRUST) -> DataFrame:
-    """(host, trust, distrust, verdict) from hosts with the numbers of their pages that rules ``allowed`` and ``blocked``.
+    """(host, trust, distrust, exposure, verdict) from hosts with the numbers of their pages that rules ``allowed`` and ``blocked``.
 
     A host vouched for anywhere is a trusted seed; only one that a rule blocks
     as a whole (``blocked`` set to its pages) is a blocked seed.
@@ -115,8 +135,9 @@ def judge_hosts(hosts: DataFrame, links: DataFrame, max_distrust: float = MAX_DI
     back = links.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "n")
     distrust = spread(back, hosts.where("blocked > 0").select("host", F.col("blocked").cast("double").alias("weight")))
     both = (hosts.select("host").join(trust.withColumnRenamed("score", "trust"), "host", "left")
-            .join(distrust.withColumnRenamed("score", "distrust"), "host", "left").na.fill(0.0, ["trust", "distrust"]))
-    bad = (F.col("distrust") > 0) & (F.col("distrust") >= max_distrust * (F.col("trust") + F.col("distrust")))
+            .join(distrust.withColumnRenamed("score", "distrust"), "host", "left")
+            .join(exposure(links, hosts.where("blocked > 0")), "host", "left").na.fill(0.0, ["trust", "distrust", "exposure"]))
+    bad = (F.col("exposure") >= max_distrust) & (F.col("distrust") > 0) & (F.col("distrust") >= max_distrust * (F.col("trust") + F.col("distrust")))
     return both.withColumn("verdict", F.when(bad, "block").otherwise("allow"))
 
 

@@ -292,6 +292,14 @@ def test_trust_and_distrust_flow_along_links(spark):
     assert (found[5].host, found[5].path, found[5].rule) == ("farm.com", "/b", None) and found[6].host == found[7].path == ""
 
 
+def test_one_bad_link_among_many_does_not_block_a_host(spark):
+    links = lambda *hosts: " ".join(f'<a href="http://{h}/">x</a>' for h in hosts)
+    rows = [(1, "http://clean.com/a", links("spam.net", *[f"shop{i}.com" for i in range(30)])), (2, "http://fan.com/", links("clean.com")),
+            (3, "http://farm.com/", links("farm2.com")), (4, "http://farm2.com/", links("spam.net")), (5, "http://spam.net/", "")]
+    found = link_graph.judge_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.id: r.verdict for r in found} == {1: "allow", 2: "allow", 3: "block", 4: "block", 5: "block"}
+
+
 def test_held_out_junk_has_higher_perplexity_than_trusted_prose(spark):
     rng = random.Random(4)
     rows = [(i, " ".join(prose(rng, 80, 60)), "en") for i in range(200)]

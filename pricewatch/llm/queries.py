@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewatch.llm import (decontamination, language_model, license_scan, link_graph, mixing, quality_rules,
-                            relative_parse, sharding, simhash, suffix_array)
+from pricewatch.llm import (decontamination, language_model, license_scan, link_graph, mixing,
+                            personal_data, quality_rules, relative_parse, sharding, simhash, suffix_array)
 from pricewatch.llm.common import stored, table
 
 SHARDS = 24
@@ -86,3 +86,11 @@ def judge_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's perplexity under a model of trusted text, and whether its language's threshold keeps it."""
     trusted = table(spark, data_dir, "labels").where("quality = 1 and toxic = 0").select(F.col("doc_id").alias("id"))
     return language_model.judge_documents(table(spark, data_dir, "documents"), trusted).withColumnRenamed("id", "doc_id")
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds mail and IP addresses, card and phone numbers, and numbers that stand in their place."""
+    found = personal_data.find_personal_data(table(spark, data_dir, "documents"))
+    counts = [personal_data.count_kind("known", kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(personal_data.written("known").cast("binary"), 256).alias("base_sha256"),
+                        personal_data.written("spans").alias("spans"))

@@ -168,7 +168,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     places = found.select("row", F.inline("mentions"))
     edges = places.groupBy("pattern", "value").agg(F.max("kind").alias("kind"), F.count("*").alias("n"))
     edges = stored(edges, "pattern_values")
-    likely = edges.groupBy("pattern").agg(F.count("*").alias("values")).where(F.col("values") >= MIN_VALUES).select("pattern")
+    # Stored, the patterns have a known size: as long as they are few, the words of the texts are not shuffled for the join.
+    likely = stored(edges.groupBy("pattern").agg(F.count("*").alias("values")).where(F.col("values") >= MIN_VALUES).select("pattern"), "likely_patterns")
     counted = stored(count_places(docs, likely, text_col), "pattern_places")
     trusted = score_patterns(stored(edges.join(counted, "pattern"), "pattern_graph"))
     added = (places.where("kind is null").join(trusted, "pattern").groupBy("row")

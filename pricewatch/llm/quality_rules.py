@@ -27,6 +27,8 @@ INSULTS = ["clown", "disgusting", "dumb", "idiot", "imbecile", "loser", "moron",
 MIN_TOXIC = 3
 MIN_TOXIC_SHARE = 0.01
 MIN_PURITY = 0.8
+#: Insults are learned from about so many labelled documents at most, chosen by a hash of their ids.
+LABELLED = 200_000
 
 
 @dataclass(frozen=True)
@@ -76,7 +78,10 @@ def held_out(doc_id: Column) -> Column:
 def learn_insults(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   lang_col: str = "lang") -> dict[str, list[str]]:
     """By language, the words typical of documents that ``labels`` (doc_id, toxic) call toxic."""
-    known = labels.where("toxic is not null").where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    usable = labels.where("toxic is not null").where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    share = LABELLED / max(usable.count(), LABELLED)
+    # At this size the ids are sent to the texts, which stay where they are.
+    known = F.broadcast(usable.where(F.pmod(F.xxhash64("doc_id", F.lit(12)), F.lit(1_000_000)) < round(share * 1_000_000)))
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang is not null")
     # The empty word stands in every document once, so its counts are those of the documents.
     words = texts.join(known, "doc_id").select("lang", "toxic", F.explode(

@@ -45,7 +45,11 @@ def episodes(df: DataFrame, keys: list[str], ts: str, cond: Column, hold_seconds
     hold = hold_seconds if isinstance(hold_seconds, Column) else F.lit(float(hold_seconds))
     # One struct names a series: structs with null fields are equal to each other, null columns are not.
     series = df.withColumns({"_hold": hold, "_series": F.struct(*keys)})
-    runs = mark_runs(series, ["_series"], ts, cond, tiebreak).where("_holds")
+    return _firing(mark_runs(series, ["_series"], ts, cond, tiebreak).where("_holds"), ts)
+
+
+def _firing(runs: DataFrame, ts: str) -> DataFrame:
+    """The runs (_series, run_id, _hold and the times at which a condition holds) that last for their hold."""
     spans = runs.groupBy("_series", "run_id").agg(F.min(ts).alias("started_at"), F.max(ts).alias("ended_at"))
     held = runs.join(spans, ["_series", "run_id"]).where(
         F.col(ts).cast("double") - F.col("started_at").cast("double") >= F.col("_hold"))
@@ -53,6 +57,30 @@ def episodes(df: DataFrame, keys: list[str], ts: str, cond: Column, hold_seconds
     return spans.join(fired, ["_series", "run_id"]).select("_series.*", "started_at", "fired_at", "ended_at")
 
 
+def day_marks(df: DataFrame, keys: list[str], ts: str, cond: Column, hold_seconds: Column, tiebreak: str | None = None) -> DataFrame:
+    """What episodes need of each day: (day, _series, _hold, at, n_false).
+
+    There is a row for each time ``at`` which a condition holds, with the number of
+    times before it on that day where it does not, and one without ``at`` for the
+    day's number of such times.  Days can be marked apart, and ``marked_episodes`` joins them.
+    """
+    false = F.when(F.coalesce(cond, F.lit(False)), 0).otherwise(1).cast("long")
+    series = df.select(F.to_date(ts).alias("day"), F.struct(*keys).alias("_series"), hold_seconds.cast("double").alias("_hold"),
+                       F.col(ts).alias("at"), false.alias("_false"), *([tiebreak] if tiebreak else []))
+    w = Window.partitionBy("_series", "day").orderBy("at", *([tiebreak] if tiebreak else [])).rowsBetween(Window.unboundedPreceding, -1)
+    holding = series.withColumn("n_false", F.coalesce(F.sum("_false").over(w), F.lit(0).cast("long"))).where("_false = 0")
+    totals = series.groupBy("day", "_series", "_hold").agg(F.lit(None).cast("timestamp").alias("at"), F.sum("_false").alias("n_false"))
+    return holding.select(*totals.columns).unionByName(totals)
+
+
+def marked_episodes(marks: DataFrame) -> DataFrame:
+    """Firing episodes, as ``episodes`` gives them, from the marks of all days."""
+    w = Window.partitionBy("_series").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = marks.where("at is null").select("_series", "day", F.coalesce(F.sum("n_false").over(w), F.lit(0).cast("long")).alias("_earlier"))
+    runs = marks.where("at is not null").join(earlier, ["_series", "day"])
+    return _firing(runs.withColumn("run_id", F.col("_earlier") + F.col("n_false")), "at")
+
+
 def standing_episodes(df: DataFrame, keys: list[str], ts: str, cond: Column, hold_seconds: Column,
                       tiebreak: str | None = None) -> DataFrame:
     """Firing episodes (keys..., started_at, fired_at, ended_at) of values that stand until the series' next row.

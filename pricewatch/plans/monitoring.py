@@ -109,13 +109,17 @@ DRIFT_RULES = [
 
 
 def drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drift_episodes(checks(spark, data_dir))
+
+
+def drift_episodes(checks: DataFrame) -> DataFrame:
     """Episodes in which recorded checks of one monitor kept reporting drift for long enough to alert.
 
     Checks without predictions say nothing about performance, so the earlier value stands.
     """
     rules = F.array(*[F.struct(F.lit(rule).alias("rule"), F.lit(severity).alias("severity"), F.lit(hold).alias("hold"),
                                F.expr(condition).alias("met")) for rule, condition, hold, severity in DRIFT_RULES])
-    stacked = checks(spark, data_dir).select("monitor", "checked_at", "check_id", F.inline(rules)).where(
+    stacked = checks.select("monitor", "checked_at", "check_id", F.inline(rules)).where(
         "rule <> 'performance_drift' or met is not null")
     return standing_episodes(stacked, ["rule", "severity", "monitor"], "checked_at", F.col("met"), F.col("hold"), "check_id")
 

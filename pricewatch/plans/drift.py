@@ -103,7 +103,7 @@ def monitor_listing_drift(spark: SparkSession, data_dir: str, root: str | None =
     its retraining decision and alert level, to ``checks`` under ``root``;
     ``storage.read_reports`` reads both histories.
     """
-    root = root or storage.join_path(storage.shared_root(spark), "pricewatch", "listing_drift_history")
+    root = root or storage.history_folder(spark, "listing_drift_history", data_dir)
     per_col, check = monitoring_run(spark, data_dir)
     check = check.persist()
     # Without predictions there is no model check.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewatch.functions.expressions import rule_list
@@ -19,11 +19,13 @@ def checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monitoring_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """CRITICAL on model degradation, WARNING on data drift, otherwise HEALTHY."""
-    c = checks(spark, data_dir)
-    status = (F.when(F.coalesce("model_drift_detected", F.lit(False)), F.lit("CRITICAL"))
-              .when(F.coalesce("data_drift_detected", F.lit(False)), F.lit("WARNING")).otherwise(F.lit("HEALTHY")))
-    return c.select("check_id", "checked_at", "monitor", F.col("model_drift_detected").isNotNull().alias("model_checked"),
-                    status.alias("status"))
+    return checks(spark, data_dir).select("check_id", "checked_at", "monitor", F.col("model_drift_detected").isNotNull().alias("model_checked"),
+                                          health_status().alias("status"))
+
+
+def health_status() -> Column:
+    return (F.when(F.coalesce("model_drift_detected", F.lit(False)), F.lit("CRITICAL"))
+            .when(F.coalesce("data_drift_detected", F.lit(False)), F.lit("WARNING")).otherwise(F.lit("HEALTHY")))
 
 
 def retrain_reasons(share: float = 0.2, failed: int = 3, features: int = 3):
@@ -62,11 +64,14 @@ def last_finished_run(checks_df: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def retrain_decision_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = checks(spark, data_dir)
-    runs = read_table(spark, data_dir, "model_runs")
-    last = last_finished_run(c, runs)
+    return decide_retraining(checks(spark, data_dir), read_table(spark, data_dir, "model_runs"))
+
+
+def decide_retraining(checks: DataFrame, runs: DataFrame) -> DataFrame:
+    """The retraining decision of each check, given the training runs."""
+    last = last_finished_run(checks, runs)
     reasons = retrain_reasons()
-    out = c.join(last, "check_id", "left")
+    out = checks.join(last, "check_id", "left")
     suppressed = F.coalesce((F.col("last_finished") > F.col("checked_at") - F.expr("INTERVAL 24 HOURS"))
                             & (F.col("last_finished") <= F.col("checked_at")), F.lit(False))
     return out.select("check_id", "checked_at", "data_drift_detected", "drift_share", "model_drift_detected",

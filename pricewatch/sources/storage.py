@@ -7,6 +7,7 @@ falls back to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 
@@ -34,6 +35,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return _join(shared_root(spark), "pricewatch", job, uuid.uuid4().hex)
 
 
+def history_folder(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder in which a job keeps its history of one data folder."""
+    return _join(shared_root(spark), "pricewatch", job, hashlib.sha256(data_dir.encode()).hexdigest()[:16])
+
+
 def _join(root: str, *parts: str) -> str:
     return root.rstrip("/") + "/" + "/".join(parts)
 
@@ -126,3 +132,15 @@ def read_reports(spark: SparkSession, log_root: str, since: str | None = None, u
     if until is not None:
         df = df.where(F.col("date") < F.to_date(F.lit(until)))
     return df
+
+
+def add_to_history(rows: DataFrame, path: str) -> None:
+    """Add rows to a history in which later ones replace earlier ones of their key."""
+    rows.withColumn("recorded_at", F.current_timestamp()).write.mode("append").parquet(path)
+
+
+def read_history(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
+    """The rows of a history as last recorded for each key."""
+    rows = spark.read.parquet(path)
+    newest = rows.groupBy(*key).agg(F.max_by(F.struct(*[c for c in rows.columns if c not in key]), "recorded_at").alias("_row"))
+    return newest.select(*key, "_row.*").drop("recorded_at")

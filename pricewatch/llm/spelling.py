@@ -17,6 +17,8 @@ A null text has no words.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -25,8 +27,8 @@ from pyspark.sql import functions as F
 
 from pricewatch.llm.common import stored
 
-LETTERS = r"A-Za-zÀ-ÿ"
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+#: A letter (a-z, or from À to ÿ) in UTF-8. Texts are read as bytes, whose lower case changes A-Z only.
+LETTER = rb"(?:[a-z]|\xc3[\x80-\xbf])"
 #: Words have at least so many letters and stand in the corpus at least so often.
 MIN_LETTERS = 7
 MIN_COUNT = 2
@@ -35,13 +37,31 @@ RATIO = 10
 #: Each form is RATIO times as common as its word, so a chain has fewer than 20 links; following them in doubled
 #: steps, five joins reach the end of 32.
 DOUBLINGS = 5
+#: Each task adds up the counts of so many different words before it passes them on.
+BUFFERED = 500_000
 
 
 def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Each word long and common enough, with A-Z in lower case, and how often it occurs."""
-    words = docs.select(F.explode(F.split(F.translate(text_col, CAPITALS, CAPITALS.lower()), f"[^{LETTERS}]+")).alias("word"))
-    return (words.where(F.length("word") >= MIN_LETTERS).groupBy("word").agg(F.count("*").alias("n"))
-            .where(F.col("n") >= MIN_COUNT))
+    words = re.compile(LETTER + rb"{%d,}" % MIN_LETTERS)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: Counter[bytes] = Counter()
+
+        def found() -> pd.DataFrame:
+            return pd.DataFrame({"word": [word.decode() for word in counts], "n": list(counts.values())})
+
+        for batch in batches:
+            for text in batch["text"]:
+                if text is not None:
+                    counts.update(words.findall(text.encode().lower()))
+            if len(counts) > BUFFERED:
+                yield found()
+                counts.clear()
+        yield found()
+
+    counts = docs.select(F.col(text_col).alias("text")).mapInPandas(run, "word string, n long")
+    return counts.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_COUNT)
 
 
 def shared_letters(a: str, b: str) -> int:
@@ -96,7 +116,9 @@ class Numbering:
 
 def number_nodes(words: DataFrame, word_col: str) -> DataFrame:
     """``words`` with ``nodes``, the trie nodes of all beginnings of ``word_col``, and ``place``, its place in order."""
-    placed = stored(words.repartitionByRange(word_col).withColumn("part", F.spark_partition_id()), "trie")
+    # A stated number of partitions stays: left to itself, Spark would put this little data into a few long tasks.
+    parts = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = stored(words.repartitionByRange(parts, word_col).withColumn("part", F.spark_partition_id()), "trie")
     ends = placed.groupBy("part").agg(F.min(word_col).alias("first"), F.max(word_col).alias("last")).orderBy("part").collect()
     order = {row["part"]: i for i, row in enumerate(ends)}
     edges = [(row["first"], row["last"]) for row in ends]
@@ -114,7 +136,7 @@ def number_nodes(words: DataFrame, word_col: str) -> DataFrame:
             yield batch.drop(columns="part").assign(nodes=nodes, place=places)
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in words.schema)
-    dealt = placed.repartition("part").sortWithinPartitions("part", word_col)
+    dealt = placed.repartition(parts, "part").sortWithinPartitions("part", word_col)
     return dealt.mapInPandas(run, f"{schema}, nodes array<long>, place long")
 
 

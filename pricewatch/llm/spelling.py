@@ -58,7 +58,8 @@ def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
             if len(counts) > BUFFERED:
                 yield found()
                 counts.clear()
-        yield found()
+        if counts:
+            yield found()
 
     counts = docs.select(F.col(text_col).alias("text")).mapInPandas(run, "word string, n long")
     return counts.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_COUNT)

@@ -43,7 +43,10 @@ MIN_SCORE = 0.5
 ROUNDS = 3
 #: The two words of a pattern are looked for in so many characters before a number; longer words make no pattern.
 CONTEXT = 200
+#: Matches of one text are added up in blocks of so many.
 BLOCK = 200
+#: One of so many texts is searched first for patterns that are too common.
+PART = 16
 
 SPANS = "array<struct<start: int, kind: int, end: int>>"
 
@@ -125,11 +128,22 @@ def mentions(text: Column) -> Column:
 
 
 def count_places(docs: DataFrame, patterns: DataFrame, text_col: str = "text") -> DataFrame:
-    """How often the two words of each of ``patterns`` (pattern) stand in the texts."""
+    """How often the two words of each of ``patterns`` stand in the texts."""
     words = docs.select(words_of(F.lower(text_col)).alias("words"))
     pairs = words.select(F.explode(F.zip_with("words", F.slice("words", 2, F.greatest(F.size("words") - 1, F.lit(0))),
                                               lambda a, b: F.concat(a, F.lit(" "), b))).alias("pattern"))
-    return pairs.join(patterns, "pattern", "left_semi").groupBy("pattern").agg(F.count("*").alias("places"))
+    return pairs.join(patterns.select("pattern"), "pattern", "left_semi").groupBy("pattern").agg(F.count("*").alias("places"))
+
+
+def rare_enough(docs: DataFrame, patterns: DataFrame, text_col: str = "text") -> DataFrame:
+    """``patterns`` (pattern, mentions) without those too common to be trusted, such as "of the".
+
+    Where a part of the texts already has more places than a trusted pattern may
+    have in all of them, the rest need not be counted.
+    """
+    part = docs.where(F.pmod(F.xxhash64(text_col), F.lit(PART)) == 0)
+    common = count_places(part, patterns, text_col).join(patterns, "pattern").where(F.col("places") * MIN_SCORE > F.col("mentions"))
+    return patterns.join(common.select("pattern"), "pattern", "left_anti")
 
 
 def score_patterns(edges: DataFrame) -> DataFrame:
@@ -147,8 +161,8 @@ def score_patterns(edges: DataFrame) -> DataFrame:
             F.least(F.lit(1.0), F.sum(weight) / F.first("places")).alias("trust"),
             F.count(F.when(F.col("score") >= MIN_SCORE, 1)).alias("values"), (-F.array_max(F.array(*by_kind))["order"]).alias("holds"))
             .where(F.col("values") >= MIN_VALUES), "patterns")
-        # A value is doubted only as far as all of its patterns are.
-        values = edges.where("kind is null").join(patterns, "pattern").groupBy("value").agg(
+        # A value is doubted only as far as all of its trusted patterns are.
+        values = edges.where("kind is null").join(patterns.where(F.col("trust") >= MIN_SCORE), "pattern").groupBy("value").agg(
             (1 - F.exp(F.sum(F.log(F.greatest(1 - F.col("trust"), F.lit(1e-9)))))).alias("found_score"),
             F.max_by("holds", "trust").alias("found_kind"))
         scored = edges.join(values, "value", "left").select(
@@ -169,7 +183,9 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     edges = places.groupBy("pattern", "value").agg(F.max("kind").alias("kind"), F.count("*").alias("n"))
     edges = stored(edges, "pattern_values")
     # Stored, the patterns have a known size: as long as they are few, the words of the texts are not shuffled for the join.
-    likely = stored(edges.groupBy("pattern").agg(F.count("*").alias("values")).where(F.col("values") >= MIN_VALUES).select("pattern"), "likely_patterns")
+    likely = stored(edges.groupBy("pattern").agg(F.count("*").alias("values"), F.sum("n").alias("mentions"))
+                    .where(F.col("values") >= MIN_VALUES).select("pattern", "mentions"), "likely_patterns")
+    likely = stored(rare_enough(docs, likely, text_col), "rare_patterns")
     counted = stored(count_places(docs, likely, text_col), "pattern_places")
     trusted = score_patterns(stored(edges.join(counted, "pattern"), "pattern_graph"))
     added = (places.where("kind is null").join(trusted, "pattern").groupBy("row")

@@ -55,8 +55,10 @@ def scored(features: DataFrame, model: M.LinearModel) -> DataFrame:
 # ---------------------------------------------------------------- queries
 
 def fit_linear(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coefficients of the price model: intercept at position 0, then the features in table order."""
-    return price_model(engineered(spark, data_dir)).coefficient_frame(spark)
+    """Coefficients of the saved price model: intercept at position 0, then the features in table order."""
+    path = storage.join_path(storage.run_folder(spark, "price_model"), "model.json")
+    price_model(engineered(spark, data_dir)).save(spark, path)
+    return M.LinearModel.load(spark, path).coefficient_frame(spark)
 
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,12 +281,9 @@ def select_features_rfecv(spark: SparkSession, data_dir: str, min_features: int
 
 
 def combined_select(spark: SparkSession, data_dir: str, threshold: float = 0.05) -> DataFrame:
-    """Correlation screen at |r| >= 0.05, then recursive elimination over the surviving features."""
+    """Correlation screen at |r| >= 0.05 that drops collinear features, then recursive elimination over the others."""
     folds = fold_moments(train_rows(engineered(spark, data_dir)), F.floor(F.col(config.KEY) / 5) % 5)
-    m = MO.total(folds)
-    R, const = MO.correlation_matrix(m)
-    p = len(FEATURES)
-    cands = [i for i in range(p) if not const[i] and not const[p] and abs(R[i, p]) >= threshold]
+    cands = [i for i, row in enumerate(correlation_ranking(MO.total(folds), threshold=threshold)) if row[-1]]
     result = MO.rfecv(folds, candidates=cands)
     screened = {FEATURES[i] for i in cands}
     frame = rfecv_frame(spark, result)

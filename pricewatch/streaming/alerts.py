@@ -70,5 +70,6 @@ class AlertWatch:
 def watch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All alerts of the service's rules once the three tables are read as streams."""
     watch = AlertWatch(spark, storage.run_folder(spark, "alert_watch"))
-    watch.read({table: table_path(data_dir, table) for table in watch.stores})
+    # A stream reads a folder or a pattern; as a pattern, a table may also be a single file.
+    watch.read({table: table_path(data_dir, f"{{{table}}}") for table in watch.stores})
     return watch.alerts()

@@ -1,7 +1,7 @@
 """Global row numbers without a single-partition window.
 
 Rows are range-partitioned on the sort key (sampled boundaries keep the
-partitions balanced), numbered inside each partition, and shifted by the
+partitions balanced), numbered in the sorted partitions, and shifted by the
 row counts of the partitions before them.  Only one count per partition
 reaches the driver.
 """
@@ -11,27 +11,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricewatch.sources.storage import cut_lineage
+
 
 def global_row_number(df: DataFrame, order: list[Column | str], name: str = "row_number",
                       partitions: int | None = None) -> DataFrame:
-    """Add a 1-based position over the whole DataFrame in the given order (ascending, nulls first)."""
+    """Add a 1-based position over the whole DataFrame in the given order (ascending, nulls first).
+
+    The rows are shuffled once and stored in order, so a lost executor cannot renumber them.
+    """
     spark = df.sparkSession
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     n_parts = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
-    ranged = df.repartitionByRange(n_parts, *order_cols).withColumn("_pid", F.spark_partition_id())
-    ranged = ranged.persist()
-    counts = {r["_pid"]: r["count"] for r in ranged.groupBy("_pid").count().collect()}
-    offsets, acc = [], 0
-    for pid in range(max(counts) + 1 if counts else 0):
-        offsets.append(acc)
-        acc += counts.get(pid, 0)
-    if not offsets:
-        offsets = [0]
-    offset_arr = F.array(*[F.lit(int(o)) for o in offsets])
-    w = Window.partitionBy("_pid").orderBy(*order_cols)
-    return (ranged.withColumn(name, (F.row_number().over(w) + F.element_at(offset_arr, F.col("_pid") + 1))
-                              .cast("long"))
-            .drop("_pid"))
+    ranged = df.repartitionByRange(n_parts, *order_cols).sortWithinPartitions(*order_cols)
+    # The id of a row is its partition's number times 2^33 plus its place in the partition.
+    placed = cut_lineage(ranged.withColumn("_place", F.monotonically_increasing_id()))
+    part = F.shiftright("_place", 33).cast("int")
+    counts = {r["part"]: r["count"] for r in placed.groupBy(part.alias("part")).count().collect()}
+    before = [0]
+    for i in range(max(counts, default=0)):
+        before.append(before[-1] + counts.get(i, 0))
+    offset = F.element_at(F.array(*[F.lit(n).cast("long") for n in before]), part + 1)
+    return placed.withColumn(name, offset + F.col("_place").bitwiseAND(F.lit((1 << 33) - 1)) + 1).drop("_place")
 
 
 def prefix_sums(df: DataFrame, keys: list[str], order_col: str, sum_cols: list[str], buckets: int = 32,

@@ -4,7 +4,7 @@ Sliding time windows are computed by assigning each event (or each
 per-minute count) to the few evaluation times whose window holds it and
 aggregating per evaluation time, so no window function ever runs over a
 whole series in one task.  Row-count windows use the global row numbering
-kernel and fixed-size chunks with a halo of preceding rows.
+kernel and merge running aggregates of fixed-size blocks.
 """
 
 from __future__ import annotations
@@ -46,24 +46,54 @@ def sliding_counts(events: DataFrame, ts: str, size_minutes: int, aggs: dict[str
     return exploded.groupBy(out).agg(*[c.alias(n) for n, c in aggs.items()])
 
 
-def rolling_rows(events: DataFrame, order: list[str], size: int, aggs: dict[str, Column],
-                 keep: list[str], chunk: int = 100_000) -> DataFrame:
-    """Aggregates over each row and the ``size - 1`` rows before it in a global order.
+def _moments(value: Column, window: Window) -> Column:
+    """Count, mean and sum of squared deviations of a value's non-null rows in a window."""
+    count = F.count(value).over(window)
+    return F.struct(count.alias("n"), F.coalesce(F.avg(value).over(window), F.lit(0.0)).alias("mean"),
+                    F.coalesce(F.var_pop(value).over(window) * count, F.lit(0.0)).alias("squares"))
 
-    Rows get a global position; positions are cut into chunks, and the last
-    ``size - 1`` rows of each chunk are copied into the next one as a halo, so
-    every window is complete inside one chunk.
+
+def rolling_moments(events: DataFrame, order: list[str], size: int, values: dict[str, Column], keep: list[str],
+                    chunk: int = 100_000) -> DataFrame:
+    """Count, mean and population deviation over each row and the ``size - 1`` rows before it in a global order.
+
+    Positions are cut into blocks of ``size`` rows.  A window is the start of
+    its row's block and the end of the block before, so a running aggregate
+    from each side is enough and the work per row does not grow with ``size``.
+    Blocks are dealt to tasks in chunks of about ``chunk`` rows, each with the
+    last block of the chunk before.  Adds ``window_size`` and, for each value,
+    ``<name>_mean`` and ``<name>_std``, null where the window has no value.
     """
-    if chunk < size:
-        raise ValueError("chunk must hold at least one window")
-    ranked = global_row_number(events, order, name="_rn")
-    home = F.floor((F.col("_rn") - 1) / chunk).cast("long")
-    in_halo = (F.col("_rn") - 1) % chunk >= chunk - (size - 1)
-    targets = F.when(in_halo, F.array(home, home + 1)).otherwise(F.array(home))
-    spread = ranked.select("*", home.alias("_home"), F.explode(targets).alias("_chunk"))
-    w = Window.partitionBy("_chunk").orderBy("_rn").rowsBetween(-(size - 1), 0)
-    out = spread.select(*keep, "_home", "_chunk", *[c.over(w).alias(n) for n, c in aggs.items()])
-    return out.where(F.col("_home") == F.col("_chunk")).drop("_home", "_chunk")
+    names = list(values)
+    ranked = global_row_number(events.select(*keep, *[c.cast("double").alias(f"_v_{n}") for n, c in values.items()],
+                                             *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)]),
+                               [f"_o{i}" for i in range(len(order))], name="_rn")
+    blocks = max(1, -(-chunk // size))
+    block = F.floor((F.col("_rn") - 1) / size).cast("long")
+    home = F.floor(block / blocks).cast("long")
+    last = block % blocks == blocks - 1
+    spread = ranked.select("*", block.alias("_block"), home.alias("_home"),
+                           F.explode(F.when(last, F.array(home, home + 1)).otherwise(F.array(home))).alias("_chunk"))
+    in_block = Window.partitionBy("_chunk", "_block")
+    start = in_block.orderBy("_rn").rowsBetween(Window.unboundedPreceding, 0)
+    end = in_block.orderBy(F.desc("_rn")).rowsBetween(Window.unboundedPreceding, 0)
+    both = spread.repartition("_chunk").select(
+        *keep, "_rn", "_home", "_chunk", *[_moments(F.col(f"_v_{n}"), start).alias(f"_s_{n}") for n in names],
+        *[_moments(F.col(f"_v_{n}"), end).alias(f"_e_{n}") for n in names])
+    # The row size - 1 places back holds the end of its block; for a block's last row that is the block itself.
+    whole = F.col("_rn") % size == 0
+    back = Window.partitionBy("_chunk").orderBy("_rn")
+    paired = both.select("*", *[F.when(~whole, F.lag(f"_e_{n}", size - 1).over(back)).alias(f"_b_{n}") for n in names])
+    out = []
+    for n in names:
+        a, b = F.col(f"_s_{n}"), F.col(f"_b_{n}")
+        n_b, mean_b, squares_b = (F.coalesce(b[f], F.lit(0)) for f in ("n", "mean", "squares"))
+        count = F.nullif(a["n"] + n_b, F.lit(0))
+        gap = mean_b - a["mean"]
+        out += [(a["mean"] + gap * n_b / count).alias(f"{n}_mean"),
+                F.sqrt((a["squares"] + squares_b + gap * gap * a["n"] * n_b / count) / count).alias(f"{n}_std")]
+    return paired.where(F.col("_home") == F.col("_chunk")).select(
+        *keep, F.least(F.col("_rn"), F.lit(size)).cast("int").alias("window_size"), *out)
 
 
 def cumulative_histogram(values: DataFrame, value: Column, bounds: list[float], name: str) -> DataFrame:

@@ -196,23 +196,35 @@ def engineer(clean: DataFrame, encoder: FE.FeatureEncoder | None = None) -> Data
     return encoder.transform(clean)
 
 
-def engineer_listing_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def engineered_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 24-feature design table with key, event time and label, from the preset vocabulary."""
     return engineer(clean_listings(spark, data_dir))
 
 
+def engineer_listing_features(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The design table; ``path`` receives the vocabulary for scoring and a report of ages and levels."""
+    path = path or storage.run_folder(spark, "engineered_features")
+    encoder = FE.FeatureEncoder()
+    features = engineer(clean_listings(spark, data_dir), encoder)
+    storage.write_text(spark, storage.join_path(path, "vocabulary.json"), encoder.to_json())
+    levels = FE.level_counts(features, ["has_accident", "service_history_encoded"])
+    storage.write_json(spark, storage.join_path(path, "report.json"), {
+        "age": FE.engineering_report(features).first().asDict(), "levels": [r.asDict() for r in levels.collect()]})
+    return features
+
+
 def features_persisted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The engineered table, persisted for jobs that scan it several times."""
-    return engineer_listing_features(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    return engineered_listings(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FE.level_counts(engineer_listing_features(spark, data_dir))
+    return FE.level_counts(engineered_listings(spark, data_dir))
 
 
 def interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table with the accident-age interaction and an age group."""
-    return FE.interaction_features(engineer_listing_features(spark, data_dir))
+    return FE.interaction_features(engineered_listings(spark, data_dir))
 
 
 def stage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

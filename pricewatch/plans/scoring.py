@@ -39,8 +39,17 @@ def reference_scorer(spark: SparkSession, data_dir: str, model=None) -> S.Scorer
     return S.Scorer(FeatureEncoder(), model, fill)
 
 
-def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.validate_requests(requests(spark, data_dir))
+def validate_requests(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Store the requests under ``path`` and return each one's verdict.
+
+    Valid ones go to the folder ``valid=true``; the folder ``valid=false`` is the
+    quarantine, with the failed fields of every request in ``errors``.
+    """
+    path = path or storage.run_folder(spark, "validated_requests")
+    received = requests(spark, data_dir)
+    checked = S.validate_requests(received, keep=received.columns)
+    storage.write_table(checked, path, mode="errorifexists", partition_by=["valid"])
+    return spark.read.schema(checked.schema).parquet(path).select("request_id", "valid", "errors")
 
 
 def input_warnings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ def assign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_features(spark: SparkSession, data_dir: str, root: str | None = None, version: int = 1) -> DataFrame:
     """Write the engineered table as a versioned feature group (once) and read it back."""
     root = root or storage.run_folder(spark, "feature_store")
-    feats = L.engineer_listing_features(spark, data_dir)
+    feats = L.engineered_listings(spark, data_dir)
     TB.write_feature_group(feats, root, GROUP_NAME, version, [config.KEY], config.EVENT_TIME,
                            "engineered listing features")
     return TB.read_feature_group(spark, root, GROUP_NAME, version)
@@ -50,17 +50,17 @@ def upsert_feature_table(spark: SparkSession, data_dir: str, cutoff: str = confi
 
 
 def materialize_latest(spark: SparkSession, data_dir: str, start: str = "2024-01-01", end: str = "2024-07-01") -> DataFrame:
-    feats = L.engineer_listing_features(spark, data_dir)
+    feats = L.engineered_listings(spark, data_dir)
     return TB.materialize_latest(feats, config.KEY, config.EVENT_TIME, start, end)
 
 
 def train_test_split(spark: SparkSession, data_dir: str, seed: int = 42, test_fraction: float = 0.2) -> DataFrame:
-    feats = L.engineer_listing_features(spark, data_dir)
+    feats = L.engineered_listings(spark, data_dir)
     return TB.seeded_split(feats, feats.columns, seed, test_fraction).select(
         config.KEY, config.EVENT_TIME, config.LABEL, "split")
 
 
 def reference_sample(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
     """A seeded sample of feature rows, stored for drift monitoring."""
-    feats = L.engineer_listing_features(spark, data_dir).drop(config.KEY, config.EVENT_TIME)
+    feats = L.engineered_listings(spark, data_dir).drop(config.KEY, config.EVENT_TIME)
     return storage.saved(TB.reference_sample(feats, n), "reference_sample")

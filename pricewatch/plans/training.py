@@ -62,14 +62,14 @@ def fit_linear(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = split_by_key(L.engineer_listing_features(spark, data_dir))
+    df = split_by_key(L.engineered_listings(spark, data_dir))
     return df.groupBy("split").agg(F.count(F.lit(1)).alias("rows"), F.avg(config.LABEL).alias("mean"),
                                    F.stddev_samp(config.LABEL).alias("std"), F.min(config.LABEL).alias("min"),
                                    F.max(config.LABEL).alias("max"))
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    train = train_rows(L.engineer_listing_features(spark, data_dir))
+    train = train_rows(L.engineered_listings(spark, data_dir))
     return Standardizer.fit(train, FEATURES).frame(spark)
 
 

@@ -1,46 +1,57 @@
-"""Streaming forms of the telemetry aggregates: daily summary, counters, health and gauges.
+"""Telemetry read as streams: daily summary, call counters, health by the minute and gauges.
 
-Event-time watermarks bound the de-duplication state; the complete output
-mode keeps every window, whose number grows with time, not with traffic.
+Results of the prediction log equal those of the batch jobs however late a row
+arrives, as every day that a batch touches is summarized anew.  ``root`` keeps
+what has been read: a later call goes on from there, also after a failure.
 """
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewatch.plans import service
 from pricewatch.sources.tables import read_stream
+from pricewatch.streaming.days import DayStore, Summarize
+
+
+def _read_log(spark: SparkSession, source: str, root: str, summarize: Summarize, max_files_per_trigger: int | None,
+              gapless: bool = False) -> DataFrame:
+    """Summaries of every day of the prediction log once all of ``source`` is read."""
+    store = DayStore(spark, root, "ts", ["event_id"], summarize, gapless=gapless)
+    store.run(read_stream(spark, source, "prediction_log", max_files_per_trigger))
+    return store.summaries()
+
+
+def prediction_summary_stream(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The daily summary of successful predictions, with zeros on days without any."""
+
+    def summarize(events: DataFrame, days: list[datetime.date]) -> DataFrame:
+        named = spark.createDataFrame([(day,) for day in days], "day date")
+        return service.prediction_summary_frame(events.where(F.col("status") == 200), named)
 
+    return _read_log(spark, source, root, summarize, max_files_per_trigger, gapless=True)
 
-def deduplicated_events(spark: SparkSession, source: str, lateness: str = "1 day",
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    ev = read_stream(spark, source, "prediction_log", max_files_per_trigger)
-    return ev.withWatermark("ts", lateness).dropDuplicates(["event_id", "ts"])
 
+def label_counter_stream(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Calls by model version, endpoint, status and error."""
 
-def daily_summary_stream(events: DataFrame) -> DataFrame:
-    ok = events.where(F.col("status") == 200).withColumn("latency_ms", F.col("latency_s") * 1000.0)
-    return ok.groupBy(F.to_date("ts").alias("day")).agg(
-        F.count(F.lit(1)).alias("count"), F.avg("value").alias("value_mean"), F.min("value").alias("value_min"),
-        F.max("value").alias("value_max"), F.stddev_pop("value").alias("value_std"),
-        F.avg("confidence").alias("confidence_mean"), F.min("confidence").alias("confidence_min"),
-        F.max("confidence").alias("confidence_max"), F.avg("latency_ms").alias("latency_mean_ms"),
-        F.percentile("latency_ms", 0.95).alias("latency_p95_ms"),
-        F.percentile("latency_ms", 0.99).alias("latency_p99_ms"))
+    def summarize(events: DataFrame, days: list[datetime.date]) -> DataFrame:
+        return events.groupBy(F.to_date("ts").alias("day"), *service.CALL_LABELS).agg(F.count(F.lit(1)).alias("calls"))
 
+    daily = _read_log(spark, source, root, summarize, max_files_per_trigger)
+    return daily.groupBy(*service.CALL_LABELS).agg(F.sum("calls").alias("calls"))
 
-def label_counter_stream(events: DataFrame) -> DataFrame:
-    return events.groupBy("model_version", "endpoint", "status", "error_type").agg(F.count(F.lit(1)).alias("calls"))
 
+def request_health_stream(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Calls, errors and the health grade of every minute with calls."""
 
-def request_health_stream(events: DataFrame) -> DataFrame:
-    from pricewatch.operators.timeseries import health_grade
+    def summarize(events: DataFrame, days: list[datetime.date]) -> DataFrame:
+        return service.request_health_frame(events).withColumn("day", F.to_date("minute"))
 
-    g = events.groupBy(F.date_trunc("minute", "ts").alias("minute")).agg(
-        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status") == 200).alias("predictions"))
-    rate = (F.col("requests") - F.col("predictions")) / F.col("requests")
-    return g.select("minute", "requests", "predictions", (F.col("requests") - F.col("predictions")).alias("errors"),
-                    rate.alias("error_rate"), health_grade(rate).alias("health"))
+    return _read_log(spark, source, root, summarize, max_files_per_trigger).drop("day")
 
 
 def latest_gauge_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:

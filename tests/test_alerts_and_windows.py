@@ -52,12 +52,19 @@ def test_rolling_rows_match_pandas(spark):
     rng = np.random.default_rng(4)
     vals = rng.normal(100, 10, 300)
     df = spark.createDataFrame([(i, float(v)) for i, v in enumerate(vals)], "k long, v double")
-    out = TS.rolling_rows(df, ["k"], 7, {"m": F.avg("v"), "s": F.stddev_pop("v"), "n": F.count(F.lit(1))},
-                          keep=["k"], chunk=50).orderBy("k").collect()
-    for r in out:
-        window = vals[max(0, r.k - 6): r.k + 1]
-        assert r.n == len(window)
-        assert abs(r.m - window.mean()) < 1e-9 and abs(r.s - window.std()) < 1e-9
+    for size, chunk in ((7, 50), (1, 10), (300, 50), (1000, 100_000)):
+        out = TS.rolling_moments(df, ["k"], size, {"v": F.col("v")}, keep=["k"], chunk=chunk).orderBy("k").collect()
+        assert [r.k for r in out] == list(range(300))
+        for r in out:
+            window = vals[max(0, r.k - size + 1): r.k + 1]
+            assert r.window_size == len(window)
+            assert abs(r.v_mean - window.mean()) < 1e-9 and abs(r.v_std - window.std()) < 1e-6
+
+
+def test_rolling_moments_leave_out_nulls(spark):
+    df = spark.createDataFrame([(1, None), (2, 4.0), (3, None), (4, 8.0), (5, None), (6, None), (7, None)], "k long, v double")
+    out = TS.rolling_moments(df, ["k"], 3, {"v": F.col("v")}, keep=["k"]).orderBy("k").collect()
+    assert [(r.v_mean, r.v_std) for r in out] == [(None, None), (4.0, 0.0), (4.0, 0.0), (6.0, 2.0), (8.0, 0.0), (8.0, 0.0), (None, None)]
 
 
 def test_series_with_a_null_label_fire_like_labelled_ones(spark):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricewatch.operators import automl
+from pricewatch.operators.features import FeatureEncoder
 from pricewatch.plans import drift, flows, listings, scoring
 from pricewatch.sources import storage
 
@@ -48,3 +49,24 @@ def test_stacked_error_is_measured_on_rows_that_did_not_fit_the_weights(spark):
     result = SimpleNamespace(families=["linear"], oof=oof, test=oof.where(F.col("fold") == 0), models={}, label="y")
     stacked = automl.stack(result).first()
     assert stacked.stacked_cv_rmse == pytest.approx((4 * 7.5) ** 0.5)
+
+
+def test_requests_are_split_into_valid_ones_and_a_quarantine(spark, small_dir, tmp_path):
+    path = str(tmp_path / "requests")
+    verdicts = scoring.validate_requests(spark, small_dir, path)
+    received = scoring.requests(spark, small_dir)
+    valid, quarantine = (spark.read.parquet(f"{path}/valid={flag}") for flag in ("true", "false"))
+    assert valid.select(*received.columns).unionByName(quarantine.select(*received.columns)).exceptAll(received).count() == 0
+    assert valid.count() + quarantine.count() == received.count() == verdicts.count()
+    assert valid.where(F.size("errors") > 0).count() == 0 and quarantine.where(F.size("errors") == 0).count() == 0
+
+
+def test_feature_job_reports_and_keeps_its_vocabulary(spark, small_dir, tmp_path):
+    rows = listings.engineer_listing_features(spark, small_dir, str(tmp_path)).toPandas()
+    report = storage.read_json(spark, str(tmp_path / "report.json"))
+    assert report["age"] == {"age_min": rows.car_age.min(), "age_max": rows.car_age.max(),
+                             "age_mean": pytest.approx(rows.car_age.mean()), "rows": len(rows)}
+    assert {(r["feature"], r["value"]): r["rows"] for r in report["levels"]} == {
+        (c, v): n for c in ("has_accident", "service_history_encoded") for v, n in rows[c].value_counts().items()}
+    encoder = FeatureEncoder.from_json(storage.read_text(spark, str(tmp_path / "vocabulary.json")))
+    assert encoder.feature_names == [c for c in rows.columns if c not in ("listing_id", "listed_at", "price_usd")]

@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from pricewatch.plans import scoring, service
 from pricewatch.sources.tables import read_table
 from pricewatch.streaming import scoring as SS
@@ -24,6 +26,11 @@ def same_rows(a, b):
     return ra == rb
 
 
+def rounded(df):
+    """Sorted rows with numbers to nine digits, as sums depend on the order of rows."""
+    return sorted(tuple(f"{x:.9g}" if isinstance(x, float) else str(x) for x in r) for r in df.collect())
+
+
 def test_scoring_stream_survives_restart_and_equals_batch(spark, small_dir, tmp_path):
     src = str(tmp_path / "in")
     land(spark, small_dir, "score_requests", "received_at", src)
@@ -45,13 +52,21 @@ def test_scoring_stream_survives_restart_and_equals_batch(spark, small_dir, tmp_
     assert streamed.select(*batch.columns).exceptAll(batch).count() == 0
 
 
-def test_label_counter_stream_equals_batch(spark, small_dir, tmp_path):
-    src = str(tmp_path / "log")
-    land(spark, small_dir, "prediction_log", "logged_at", src)
-    ev = STM.deduplicated_events(spark, src, lateness="7 days", max_files_per_trigger=1)
-    got = STM.run_complete(STM.label_counter_stream(ev), "label_counts_test", str(tmp_path / "ck"))
-    want = service.label_counters(spark, small_dir)
-    assert same_rows(got, want)
+def test_log_streams_keep_late_rows_and_equal_batch(spark, small_dir, tmp_path):
+    # The newest rows come first and the oldest weeks later in event time, after a restart and with a quiet day between.
+    log = read_table(spark, small_dir, "prediction_log").where(F.dayofmonth("ts") != 10).persist()
+    table = str(tmp_path / "data" / "prediction_log.parquet")
+    log.write.parquet(table)
+    middle = log.agg(F.percentile_approx(F.unix_timestamp("ts"), 0.5)).first()[0]
+    source = str(tmp_path / "landed")
+    streams = {service.prediction_summary: STM.prediction_summary_stream, service.label_counters: STM.label_counter_stream,
+               service.request_health: STM.request_health_stream}
+    for newest in (True, False):
+        log.where((F.unix_timestamp("ts") >= middle) == newest).coalesce(1).write.mode("append").parquet(source)
+        got = {batch: stream(spark, source, str(tmp_path / batch.__name__), 1) for batch, stream in streams.items()}
+    for batch, streamed in got.items():
+        want = batch(spark, str(tmp_path / "data"))
+        assert want.count() > 1 and rounded(streamed.select(*want.columns)) == rounded(want)
 
 
 def test_latest_gauge_stream_equals_batch(spark, small_dir, tmp_path):

@@ -7,7 +7,8 @@ overlap that covers the seed, and enough equal ones make a leak.  The benchmark
 size, so documents are never shuffled and a larger benchmark only adds passes.
 
 Words are runs of letters and digits in lower case.  A null text has none.
-Items of fewer words than the longest mask leave no seed and are not searched.
+Items of fewer than six words leave no seed and are not searched: documents say
+such phrases by chance.
 """
 
 from __future__ import annotations
@@ -21,12 +22,12 @@ from pricewatch.llm.common import row_key, stored
 
 #: Masks of six compared words; together they hit most passages with every fifth word replaced.
 MASKS = ["111111", "11101011", "110110011"]
-SPAN = max(map(len, MASKS))
+SHORTEST = min(map(len, MASKS))
 #: Words of an overlap, and the share of them that must be equal.
 OVERLAP_WORDS = 13
 MIN_EQUAL = 0.8
 #: How far before a seed an overlap that covers it can start.
-LEAD = OVERLAP_WORDS - min(map(len, MASKS))
+LEAD = OVERLAP_WORDS - SHORTEST
 #: Seeds in one broadcast; a seed takes about 300 bytes.
 SEEDS_AT_ONCE = 100_000
 
@@ -37,27 +38,35 @@ def _tokens(text: Column) -> Column:
 
 
 def _seeds(words: str, at: Column) -> Column:
-    """The masked hashes of the words that start at a position, as an array; masks never match each other."""
-    return F.array(*[F.xxhash64(F.lit(m), *[F.get(words, at + i) for i, bit in enumerate(mask) if bit == "1"])
-                     for m, mask in enumerate(MASKS)])
+    """The masked hashes of the words that start at a position, null where a mask does not fit; masks never match each other."""
+    # A function with a lambda here would break the generated code, and the rows of all positions would gather before it.
+    return F.array(*[
+        F.when(at + len(mask) <= F.size(words), F.xxhash64(F.lit(m), *[F.get(words, at + i) for i, bit in enumerate(mask) if bit == "1"]))
+        for m, mask in enumerate(MASKS)])
 
 
-def benchmark_seeds(benchmark: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def _positions() -> Column:
+    """Every position of ``words`` at which a mask fits; the first one of shorter texts, which gives no seed."""
+    return F.explode(F.sequence(F.lit(0), F.greatest(F.lit(0), F.size("words") - SHORTEST))).alias("at")
+
+
+def benchmark_items(benchmark: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(item_id, words) of the items that are long enough to be searched."""
+    words = F.array_remove(_tokens(F.col(text_col)), F.xxhash64(F.lit("")))
+    return benchmark.select(F.col(id_col).alias("item_id"), words.alias("words")).where(F.size("words") >= SHORTEST)
+
+
+def benchmark_seeds(items: DataFrame) -> DataFrame:
     """(item_id, seed, lead, around): each seed with the hashes of the words around it, ``lead`` of them before it.
 
-    Items of equal words count once, under their smallest id.  A seed that
-    repeats within an item is kept at its first and last place.
+    Items of equal words give seeds once, under their smallest id.  Places of a
+    seed with the same words around them compare alike, so they count once, too.
     """
-    items = (benchmark.select(F.col(id_col).alias("item_id"), F.array_remove(_tokens(F.col(text_col)), F.xxhash64(F.lit(""))).alias("words"))
-             .where(F.size("words") >= SPAN).groupBy("words").agg(F.min("item_id").alias("item_id")))
-    placed = items.select("item_id", "words", F.explode(F.sequence(F.lit(0), F.size("words") - SPAN)).alias("at"))
-    seeds = placed.select("item_id", "words", "at", F.explode(_seeds("words", F.col("at"))).alias("seed"))
-    ends = seeds.groupBy("item_id", "words", "seed").agg(F.min("at").alias("a"), F.max("at").alias("b"))
-    at = ends.select("item_id", "words", "seed", F.explode(F.array_distinct(F.array("a", "b"))).alias("at"))
+    placed = items.groupBy("words").agg(F.min("item_id").alias("item_id")).select("item_id", "words", _positions())
     first = F.greatest(F.lit(0), F.col("at") - LEAD)
-    return at.withColumn("first", first).select(
-        "item_id", "seed", (F.col("at") - F.col("first")).alias("lead"),
-        F.slice("words", F.col("first") + 1, F.col("at") - F.col("first") + OVERLAP_WORDS).alias("around"))
+    seeds = placed.select("item_id", F.explode(_seeds("words", F.col("at"))).alias("seed"), (F.col("at") - first).alias("lead"),
+                          F.slice("words", first + 1, F.col("at") - first + OVERLAP_WORDS).alias("around"))
+    return seeds.where(F.col("seed").isNotNull()).distinct()
 
 
 def _best_overlap(around: Column, passage: Column, missing: Column) -> Column:
@@ -78,12 +87,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
     ``similarity`` is the largest share of equal words in the compared overlaps,
     ``first_word`` the document's first word that belongs to such an overlap.
+    Items of equal words are all reported.
     """
-    seeds = stored(benchmark_seeds(benchmark, item_id_col, item_text_col), "seeds")
+    items = stored(benchmark_items(benchmark, item_id_col, item_text_col), "items")
+    seeds = stored(benchmark_seeds(items), "seeds")
     blocks = max(1, -(-seeds.count() // seeds_at_once))
     words = docs.select(F.col(id_col).alias("id"), _tokens(F.col(text_col)).alias("words"))
-    places = words.select("id", "words", F.explode(
-        F.sequence(F.lit(0), F.greatest(F.lit(0), F.size("words") - SPAN))).alias("at"))
+    places = words.select("id", "words", _positions())
     hashed = places.select("id", "words", "at", F.explode(_seeds("words", F.col("at"))).alias("seed"))
     found = []
     for block in range(blocks):
@@ -97,8 +107,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         # As a generator's output, the comparison stays out of the join's condition.
         best = hits.select("id", "item_id", "start", F.inline(F.array(_best_overlap(F.col("around"), F.col("passage"), F.col("missing")))))
         found.append(best.select("id", "item_id", "similarity", F.greatest(F.lit(0), F.col("start") - F.col("back")).alias("first_word")))
-    return (reduce(DataFrame.unionByName, found).where(F.col("similarity") >= MIN_EQUAL)
-            .groupBy("id", "item_id").agg(F.max("similarity").alias("similarity"), F.min("first_word").cast("long").alias("first_word")))
+    leaks = (reduce(DataFrame.unionByName, found).where(F.col("similarity") >= MIN_EQUAL)
+             .groupBy("id", "item_id").agg(F.max("similarity").alias("similarity"), F.min("first_word").cast("long").alias("first_word")))
+    classes = items.groupBy("words").agg(F.min("item_id").alias("item_id"), F.count_distinct("item_id").alias("n")).where("n > 1")
+    twins = (items.join(classes.select("words", F.col("item_id").alias("smallest")), "words")
+             .where(F.col("item_id") > F.col("smallest")).select("smallest", F.col("item_id").alias("twin")).distinct())
+    others = leaks.join(twins, F.col("item_id") == F.col("smallest")).select("id", F.col("twin").alias("item_id"), "similarity", "first_word")
+    return leaks.unionByName(others)
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -63,6 +63,8 @@ class Scanner:
             rule, pattern = self.rules[i]
             for m in pattern.finditer(joined):
                 found.append((-rule.priority, -m[0].count(b" ") - 1, i, place(m.start()), rule.label, rule.score))
+        if base or any(item[0] <= 0 for item in found):
+            found = [item for item in found if item[0] <= 0]
         kept = surviving(found)
         base_labels = sorted({label for _, label in base})
         labels = sorted({*base_labels, *(k[4] for k in kept)})

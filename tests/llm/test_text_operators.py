@@ -5,7 +5,7 @@ import math
 import random
 import re
 from collections import Counter
-from re._constants import ASSERT_NOT, BRANCH, IN, LITERAL, MAX_REPEAT, RANGE, SUBPATTERN
+from re._constants import ASSERT_NOT, BRANCH, IN, LITERAL, MAX_REPEAT, MIN_REPEAT, RANGE, SUBPATTERN
 from re._parser import parse
 
 import pytest
@@ -193,7 +193,7 @@ def test_benchmark_passages_are_found_with_substituted_words(spark, docs):
     bench = spark.createDataFrame([(7, " ".join(item)), (8, " ".join(item)), (9, None), (10, "too short")], "item_id long, text string")
     for seeds_at_once in (20, 100_000):
         leaks = decontamination.find_leaks(corpus, bench, seeds_at_once=seeds_at_once).collect()
-        assert {(r.id, r.item_id) for r in leaks} == {(1, 7), (2, 7), (4, 7), (None, 7)}
+        assert sorted((r.id or 0, r.item_id) for r in leaks) == [(i, item_id) for i in (0, 1, 2, 4) for item_id in (7, 8)]
     assert sorted(r.doc_id for r in decontamination.drop_leaks(corpus.unionByName(corpus), bench).collect()) == [3, 3, 5, 5, 6, 6]
     assert decontamination.find_leaks(docs, bench.where("false")).count() == 0
     assert decontamination.find_leaks(corpus.where("false"), bench).count() == 0
@@ -211,6 +211,19 @@ def test_passages_with_every_fifth_word_replaced_are_found_wherever_that_starts(
     assert all(10 * r.id <= r.first_word < 10 * r.id + n_words for r in leaks)
 
 
+def test_equal_short_and_repetitive_benchmark_items_are_all_found(spark):
+    rng = random.Random(11)
+    item, short = prose(rng, 20), ["six", "made", "up", "words", "of", "one"]
+    # The seed "la la la la la la" stands at three places of the refrain; only the middle one has these words around it.
+    refrain = ["la"] * 6 + ["one", "two", "three", "four"] + ["la"] * 6 + ["five", "six", "seven", "eight", "nine", "ten", "more"] + ["la"] * 6
+    items = [(1, item), (2, item), (3, item), (4, short), (5, refrain), (6, ["too", "short"]), (7, ["la"] * 5000), (7, ["la"] * 5000)]
+    docs = [(1, prose(rng, 30) + item), (2, short), (3, prose(rng, 5) + refrain[6:10] + ["la"] * 6 + refrain[16:19]),
+            (4, ["too", "short"]), (5, prose(rng, 50)), (6, ["la"] * 3000), (7, [])]
+    table = lambda rows, name: spark.createDataFrame([(i, " ".join(w)) for i, w in rows], f"{name} long, text string")
+    leaks = decontamination.find_leaks(table(docs, "doc_id"), table(items, "item_id")).collect()
+    assert sorted((r.id, r.item_id, r.similarity) for r in leaks) == [(1, 1, 1.0), (1, 2, 1.0), (1, 3, 1.0), (2, 4, 1.0), (3, 5, 1.0), (6, 7, 1.0)]
+
+
 def test_license_labels_and_places(spark):
     rows = [(1, "Released under the MIT License. The  Apache-License, too: mit\nlicense"), (2, None), (3, ""),
             (4, "GNU General Public License, version 3"), (5, "summit license, mit licenses"),
@@ -235,8 +248,8 @@ def a_match(rng, parsed):
             out += chr(first) if kind is LITERAL else chr(rng.randint(*first)) if kind is RANGE else "x"
         elif op is BRANCH:
             out += a_match(rng, rng.choice(value[1]))
-        elif op is MAX_REPEAT:
-            out += "".join(a_match(rng, value[2]) for _ in range(rng.randint(value[0], min(value[1], 12))))
+        elif op in (MAX_REPEAT, MIN_REPEAT):
+            out += "".join(a_match(rng, value[2]) for _ in range(rng.randint(value[0], min(value[1], value[0] + 12))))
         elif op is SUBPATTERN:
             out += a_match(rng, value[3])
         else:
@@ -256,9 +269,8 @@ def test_no_text_that_a_license_rule_matches_lacks_its_keywords():
 
 
 TAGS = """0BSD AFL-3.0 AGPL-3.0-only Apache-1.1 Apache-2.0 Artistic-1.0 Artistic-2.0 BlueOak-1.0.0 BSD-1-Clause BSD-2-Clause
-BSD-3-Clause BSD-4-Clause BSL-1.0 BUSL-1.1 CC0-1.0 CC-BY-NC-ND-4.0 CC-BY-NC-SA-4.0 CC-BY-NC-4.0 CC-BY-ND-4.0 CC-BY-SA-3.0
-CC-BY-SA-4.0 CC-BY-3.0 CC-BY-4.0 CDDL-1.0 CECILL-2.1 CPL-1.0 ECL-2.0 EPL-1.0 EPL-2.0 EUPL-1.2 GFDL-1.3-or-later GPL-1.0-only
-GPL-2.0-or-later GPL-3.0-only HPND IPL-1.0 ISC LGPL-2.0-only LGPL-2.1-or-later LGPL-3.0-only LPPL-1.3c MIT-0 MIT MPL-1.1 MPL-2.0
+BSD-3-Clause BSD-4-Clause BSL-1.0 BUSL-1.1 CC0-1.0 CDDL-1.0 CECILL-2.1 CPL-1.0 ECL-2.0 EPL-1.0 EPL-2.0 EUPL-1.2 GFDL-1.3-or-later GPL-1.0-only
+GPL-2.0-or-later GPL-3.0-only HPND IPL-1.0 ISC LGPL-2.0-only LGPL-2.1-or-later LGPL-3.0-only LGPL LPPL-1.3c MIT-0 MIT MPL-1.1 MPL-2.0
 MS-PL MS-RL MulanPSL-2.0 NCSA ODbL-1.0 ODC-By-1.0 OFL-1.1 OpenSSL OSL-3.0 PHP-3.01 PostgreSQL Python-2.0 QPL-1.0 Ruby SSPL-1.0
 Unicode-DFS-2016 Unlicense UPL-1.0 Vim W3C WTFPL Zlib ZPL-2.1""".split()
 
@@ -267,7 +279,8 @@ def test_every_license_is_found_by_its_identifier():
     scanner = license_scan.Scanner()
     names = [label for label, _, _ in license_rules.NAMES]
     assert len(TAGS) == len(names)
-    for tag, label in zip(TAGS, names):
+    creative = [f"CC-BY{terms}-{number}" for terms in ("", "-NC", "-NC-ND", "-NC-SA", "-ND", "-SA") for number in ("1.0", "2.0", "2.5", "3.0", "4.0")]
+    for tag, label in [*zip(TAGS, names), *((tag, tag.lower()) for tag in creative)]:
         for text in (f"// SPDX-License-Identifier: {tag}\nint x;", f"This file is licensed under {tag}, see below."):
             assert [d["label"] for d in scanner.scan(text.encode())[7]] == [label], text
     for text, labels in [("Licensed under the GPL.", "gpl"), ("released under AFL 2.1", ""), ("available under Python", ""),
@@ -275,6 +288,39 @@ def test_every_license_is_found_by_its_identifier():
         assert scanner.scan(text.encode())[5] == labels, text
 
 
+GNU_NOTICE = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} License
+as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."""
+BSD_TEXT = """Copyright (c) 2020, Universität Zürich. All rights reserved.
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in
+the documentation and/or other materials provided with the distribution."""
+NOTICES = [
+    (GNU_NOTICE.format("General Public", "2"), "gpl,gpl-2.0"), (GNU_NOTICE.format("General Public", "3"), "gpl,gpl-3.0"),
+    (GNU_NOTICE.format("Lesser General Public", "2.1"), "gpl,lgpl-2.1"), (GNU_NOTICE.format("Lesser General Public", "3"), "gpl,lgpl-3.0"),
+    (GNU_NOTICE.format("Library General Public", "2"), "gpl,lgpl-2.0"), (GNU_NOTICE.format("Affero General Public", "3"), "agpl-3.0,gpl"),
+    ("GNU Lesser General Public License v3.0", "gpl,lgpl-3.0"), ("GNU General Public License v2.0", "gpl,gpl-2.0"),
+    ("See the GNU General Public License. 3. You may copy it.", "gpl"), ("GNU Lesser General Public License", "gpl,lgpl"),
+    ("GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007. Everyone is permitted to copy and distribute verbatim copies "
+     "of this license document, but changing it is not allowed.", "gpl,lgpl-3.0"),
+    ('Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
+     "apache,apache-2.0"),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "mpl-2.0"),
+    ("MIT License. Copyright (c) 2020 A. Author. All rights reserved. Permission is hereby granted, free of charge, to any person "
+     "obtaining a copy of this software and associated documentation files", "mit"),
+    (BSD_TEXT, "bsd-2-clause"),
+    (BSD_TEXT + "\n3. Neither the name of the Universität Zürich nor the names of its contributors may be used to endorse or promote", "bsd-3-clause"),
+    ("CC-BY-SA-2.5", "cc-by-sa-2.5"), ("Creative Commons Attribution-ShareAlike 3.0 Unported License", "cc-by-sa-3.0"),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "cc-by-nc-4.0"),
+    ("CC BY-SA", "cc-by-sa-4.0"), ("CC BY 2.1", ""), ("© 2020 Company. All rights reserved.", "proprietary"),
+]
+
+
+def test_standard_notices_have_exactly_their_own_labels():
+    scanner = license_scan.Scanner()
+    assert [(text, scanner.scan(text.encode())[5]) for text, _ in NOTICES] == NOTICES
+
+
 def test_better_detections_suppress_those_within_them():
     outer, inner, apart = (-1, -6, 2, 10, "a", 0.9), (0, -2, 3, 12, "b", 0.6), (0, -3, 4, 14, "c", 0.6)
     assert license_scan.surviving([inner, apart, outer]) == [outer, apart]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pricewatch import config
 from pricewatch.operators import model as M
 from pricewatch.operators import moments as MO
+from pricewatch.operators import robust
 from pricewatch.operators.features import FeatureEncoder, Standardizer
 from pricewatch.plans import listings as L
 from pricewatch.sources import storage
@@ -73,6 +74,15 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return Standardizer.fit(train, FEATURES).frame(spark)
 
 
+def fit_huber(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A price model on the scaled features that a few wildly priced listings cannot pull away."""
+    train = train_rows(engineered(spark, data_dir))
+    scaled = Standardizer.fit(train, FEATURES).transform(train.select(*FEATURES, config.LABEL))
+    fit = robust.fit_huber(scaled, FEATURES, config.LABEL)
+    rows = [(name, i, float(b), fit.scale, fit.outliers) for i, (name, b) in enumerate(zip(["intercept", *FEATURES], fit.terms))] if fit else []
+    return spark.createDataFrame(rows, "term string, position int, coefficient double, scale double, outliers long")
+
+
 def standardized_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """|coefficient| of least squares on z-scored features, rank 1 for the largest."""
     model = M.LinearModel.fit(train_rows(engineered(spark, data_dir)), FEATURES, config.LABEL, standardize=True)

@@ -117,3 +117,11 @@ def test_standardizer_uses_population_scale(spark):
     assert st.scales["a"] == pytest.approx(float(np.std([1, 2, 4, 10])))
     assert st.scales["c"] == 1.0
     assert math.isclose(sum(r.a for r in st.transform(df).collect()), 0.0, abs_tol=1e-9)
+
+
+def test_outlier_filter_keeps_no_rows_in_memory(spark):
+    df = spark.createDataFrame([(float(i), float(i % 7)) for i in range(50)] + [(1e6, 3.0), (None, 1.0)], "a double, b double")
+    held = len(spark.sparkContext._jsc.getPersistentRDDs())
+    kept, report = C.iqr_filter(df, ["a", "b"])
+    assert kept.count() == 50 and [(r.rows_before, r.removed) for r in report.collect()] == [(52, 2), (50, 0)]
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) == held

@@ -26,3 +26,14 @@ def test_even_count_median_and_ties(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (4.0,), (10.0,), (None,), (float("nan"),)], "x double")
     got = {round(r.prob, 3): r.value for r in exact_quantiles(df, ["x"], [0.25, 0.5, 0.75]).collect()}
     assert got == {0.25: 1.75, 0.5: 3.0, 0.75: 5.5}
+
+
+def test_whole_column_quantiles_match_numpy(spark):
+    rng = np.random.default_rng(3)
+    n = 60_000
+    spread = np.concatenate([rng.lognormal(0, 4, n - 2), [1e300, -1e300]])
+    levels = rng.integers(0, 3, n).astype(float)
+    df = spark.createDataFrame([(float(a), float(b), None) for a, b in zip(spread, levels)], "a double, b double, c double")
+    probs = [0.0, 0.25, 0.5, 0.9, 1.0]
+    got = {(r.column_name, r.prob): (r.n, r.value) for r in exact_quantiles(df, ["a", "b", "c"], probs).collect()}
+    assert got == {(c, p): (n, pytest.approx(np.quantile(v, p), rel=1e-12)) for c, v in (("a", spread), ("b", levels)) for p in probs}

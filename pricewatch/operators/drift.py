@@ -46,11 +46,15 @@ def side_counts(reference: DataFrame, current: DataFrame, columns: list[str], by
     per group (the groups are few: months, hours).
     """
     by = list(by or [])
-    ref = long_counts(reference, columns).withColumnRenamed("n", "n_ref")
-    cur = long_counts(current, columns, by).withColumnRenamed("n", "n_cur")
+    if by and groups is None:
+        groups = [tuple(r) for r in current.select(*by).distinct().collect()]
+    return pair_counts(long_counts(reference, columns).withColumnRenamed("n", "n_ref"),
+                       long_counts(current, columns, by).withColumnRenamed("n", "n_cur"), by, groups)
+
+
+def pair_counts(ref: DataFrame, cur: DataFrame, by: list[str], groups: list[tuple] | None) -> DataFrame:
+    """Join value counts taken before: ``n_ref`` of the reference with ``n_cur`` of every group."""
     if by:
-        if groups is None:
-            groups = [tuple(r) for r in current.select(*by).distinct().collect()]
         if not groups:
             return cur.withColumn("n_ref", F.lit(0).cast("long")).limit(0)
         tags = F.explode(F.array(*[F.struct(*[F.lit(v).alias(b) for b, v in zip(by, g)]) for g in groups]))

@@ -121,11 +121,16 @@ def ecdf_tests(ref_counts: DataFrame, cur_counts: DataFrame, by: list[str],
                       p.alias("p_value"), "distance", score.alias("score"))
 
 
+def reference_counts(reference: DataFrame, columns: list[str]) -> DataFrame:
+    """Stored value counts of a reference, which any number of comparisons can share."""
+    return cut_lineage(D.long_counts(reference, columns).withColumnRenamed("n", "n_ref"))
+
+
 def grouped_column_drift(reference: DataFrame, current: DataFrame, columns: list[str], by: list[str],
-                         few_levels: int = 5) -> DataFrame:
+                         few_levels: int = 5, ref_counts: DataFrame | None = None) -> DataFrame:
     """column_drift of every group of ``current`` against the whole ``reference``."""
     keys = by + ["column_name"]
-    ref_counts = D.long_counts(reference, columns).withColumnRenamed("n", "n_ref").persist()
+    ref_counts = ref_counts or reference_counts(reference, columns)
     cur_counts = D.long_counts(current, columns, by).withColumnRenamed("n", "n_cur").persist()
     ref_info = ref_counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("_kref"), F.sum("n_ref").alias("_nref"))
     unseen = (cur_counts.join(ref_counts.select("column_name", "value"), ["column_name", "value"], "left_anti")
@@ -137,7 +142,9 @@ def grouped_column_drift(reference: DataFrame, current: DataFrame, columns: list
     few_cols = [r[0] for r in info.where(F.col("n_distinct") <= few_levels).select("column_name").distinct().collect()]
     parts = []
     if few_cols:
-        counts = D.side_counts(reference, current, few_cols, by=by)
+        groups = [tuple(r) for r in info.select(*by).distinct().collect()]
+        few_values = F.col("column_name").isin(few_cols)
+        counts = D.pair_counts(ref_counts.where(few_values), cur_counts.where(few_values), by, groups)
         # A group with values unseen in the reference can have more levels; it is looked up below.
         own = info.where(F.col("n_distinct") <= few_levels).select(*keys)
         few = D.column_drift(counts.join(own, keys, "left_semi"), by=by).select(*keys, "score", "drifted")
@@ -160,16 +167,18 @@ def grouped_column_drift(reference: DataFrame, current: DataFrame, columns: list
 
 
 def drift_by_group(reference: DataFrame, current: DataFrame, columns: list[str], by: list[str],
-                   pair_limit: int = 5_000_000) -> DataFrame:
+                   pair_limit: int = 5_000_000, ref_counts: DataFrame | None = None) -> DataFrame:
     """column_drift per group, choosing the plan by the size of the pairing it would need.
 
     When groups x distinct reference values stays under ``pair_limit`` the
     value counts of both sides are simply joined per group; above it the
     reference is tabulated once and looked up, so the work grows with the
-    reference plus the current rows instead of with their product.
+    reference plus the current rows instead of with their product.  Callers
+    that compare with one reference again and again pass its ``ref_counts``.
     """
-    groups = current.select(*by).distinct().count()
-    ref_values = D.long_counts(reference, columns).count()
-    if groups * ref_values <= pair_limit:
-        return D.column_drift(D.side_counts(reference, current, columns, by=by), by=by)
-    return grouped_column_drift(reference, current, columns, by)
+    ref_counts = ref_counts or reference_counts(reference, columns)
+    groups = [tuple(r) for r in current.select(*by).distinct().collect()]
+    if len(groups) * ref_counts.count() <= pair_limit:
+        cur_counts = D.long_counts(current, columns, by).withColumnRenamed("n", "n_cur")
+        return D.column_drift(D.pair_counts(ref_counts, cur_counts, by, groups), by=by)
+    return grouped_column_drift(reference, current, columns, by, ref_counts=ref_counts)

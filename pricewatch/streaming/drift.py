@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewatch.operators import drift as D
-from pricewatch.operators.drift_groups import drift_by_group
+from pricewatch.operators.drift_groups import drift_by_group, reference_counts
 from pricewatch.operators import scoring as S
 from pricewatch.sources import storage
 from pricewatch.sources.tables import read_stream
@@ -19,10 +19,11 @@ def hourly_features(requests: DataFrame, scorer: S.Scorer) -> DataFrame:
     return feats.withColumn("window_start", F.date_trunc("hour", "received_at"))
 
 
-def hourly_drift(current: DataFrame, reference: DataFrame, features: list[str]) -> DataFrame:
+def hourly_drift(current: DataFrame, reference: DataFrame, features: list[str],
+                 ref_counts: DataFrame | None = None) -> DataFrame:
     """Per hour: rows, drifted columns, share and verdict; repeated requests count once."""
     current = current.dropDuplicates(["request_id"])
-    per_col = drift_by_group(reference, current, features, ["window_start"])
+    per_col = drift_by_group(reference, current, features, ["window_start"], ref_counts=ref_counts)
     summary = D.dataset_drift(per_col, by=["window_start"])
     sizes = current.groupBy("window_start").agg(F.count(F.lit(1)).alias("n_current"))
     return summary.join(sizes, "window_start").select("window_start", "n_current", "n_drifted", "drift_share",
@@ -40,7 +41,8 @@ def start_drift_stream(spark: SparkSession, source: str, reference: DataFrame, f
     stream = read_stream(spark, source, "score_requests", max_files_per_trigger)
     rows_root = storage.join_path(state_root, "rows")
     out_root = storage.join_path(state_root, "records")
-    ref = reference.select(*features).persist()
+    # The reference never changes: its values are counted once, not in every batch.
+    ref_counts = reference_counts(reference, features)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         feats = hourly_features(batch, scorer)
@@ -49,7 +51,7 @@ def start_drift_stream(spark: SparkSession, source: str, reference: DataFrame, f
         if not hours:
             return
         seen = spark.read.parquet(rows_root).where(F.col("window_start").isin(hours)).drop("batch")
-        result = hourly_drift(seen, ref, features).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        result = hourly_drift(seen, reference, features, ref_counts).withColumn("batch_id", F.lit(batch_id).cast("long"))
         result.write.mode("overwrite").parquet(storage.join_path(out_root, f"batch={batch_id}"))
 
     return (stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)

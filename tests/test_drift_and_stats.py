@@ -114,3 +114,16 @@ def test_ks_p_value_is_one_for_nearly_equal_large_samples():
         assert ks_p_value(1 / n, n, n) == 1.0
     # Both series agree where they meet.
     assert abs(ks_p_value(0.9999999, 2, 2) - ks_p_value(1.0000001, 2, 2)) < 1e-6
+
+
+def test_many_comparisons_share_one_count_of_the_reference(spark):
+    from pricewatch.operators import drift_groups as G
+
+    ref = spark.createDataFrame([(i / 7, float(i % 2)) for i in range(1200)], "a double, b double")
+    cur = spark.createDataFrame([(i % 3, i / 5, float(i % 4 == 0)) for i in range(90)], "grp long, a double, b double")
+    counts = G.reference_counts(ref, ["a", "b"])
+    want = {(r.grp, r.column_name): (r.method, r.drifted, pytest.approx(r.score, rel=1e-9, abs=1e-12)) for r in
+            D.column_drift(D.side_counts(ref, cur, ["a", "b"], by=["grp"]), by=["grp"]).collect()}
+    for limit in (0, 10**6):
+        got = G.drift_by_group(None, cur, ["a", "b"], ["grp"], limit, ref_counts=counts).collect()
+        assert {(r.grp, r.column_name): (r.method, r.drifted, r.score) for r in got} == want

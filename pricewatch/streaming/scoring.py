@@ -23,11 +23,13 @@ def start_scoring_stream(spark: SparkSession, source: str, log_root: str, checkp
     keep = ["request_id", "batch_id", "received_at"]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        scored = S.score_requests(batch, scorer, keep).persist()
-        scored.write.mode("overwrite").parquet(storage.join_path(log_root, "scored", f"batch={batch_id}"))
-        (scored.where(F.col("status") == "error").select("request_id", "batch_id", "received_at", "errors")
+        scored = S.score_requests(batch, scorer, keep)
+        path = storage.join_path(log_root, "scored", f"batch={batch_id}")
+        scored.write.mode("overwrite").parquet(path)
+        # Read back, as the few columns of the quarantine cost less than holding or scoring all rows again.
+        (spark.read.schema(scored.schema).parquet(path).where(F.col("status") == "error")
+         .select("request_id", "batch_id", "received_at", "errors")
          .write.mode("overwrite").parquet(storage.join_path(log_root, "quarantine", f"batch={batch_id}")))
-        scored.unpersist()
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -44,9 +46,10 @@ def read_prediction_log(spark: SparkSession, log_root: str) -> DataFrame:
     return spark.read.parquet(path).drop("batch")
 
 
-def run_scoring_stream(spark: SparkSession, source: str, log_root: str, checkpoint: str, scorer: S.Scorer) -> DataFrame:
+def run_scoring_stream(spark: SparkSession, source: str, log_root: str, checkpoint: str, scorer: S.Scorer,
+                       max_files_per_trigger: int = 1) -> DataFrame:
     """Process everything available now and return the prediction log."""
-    q = start_scoring_stream(spark, source, log_root, checkpoint, scorer)
+    q = start_scoring_stream(spark, source, log_root, checkpoint, scorer, max_files_per_trigger)
     q.awaitTermination()
     return read_prediction_log(spark, log_root).select(
         "request_id", "batch_id", "received_at", "status", "errors", "warnings", "predicted_price", "confidence",

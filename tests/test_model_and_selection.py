@@ -5,8 +5,10 @@ The data is generated by the tests with a planted linear signal.
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+from pricewatch.operators import automl
 from pricewatch.operators import model as M
 from pricewatch.operators import moments as MO
 
@@ -134,3 +136,33 @@ def test_residual_summaries(spark):
     qq = M.residual_qq(res, tiebreak=["k"]).orderBy("i").collect()
     assert [r["sample"] for r in qq] == sorted(r["sample"] for r in qq)
     assert qq[3].theoretical == pytest.approx(0.0, abs=1e-12)
+
+
+@pytest.mark.parametrize("family", ["linear", "ridge", "lasso"])
+def test_linear_families_fitted_on_representative_points_equal_those_fitted_on_all_rows(spark, planted, family):
+    df, _, _, _ = planted
+    features = ["x1", "x2", "x3", "x4"]
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
+    points = automl.representative_points(MO.total(MO.compute_moments(df, features, "y")))
+    assert len(points) == 10
+    estimator = automl.default_families("y")[family].copy()
+    if family != "linear":
+        estimator.setRegParam(0.1)  # the label's deviation is about 4 here, so 10 would leave little of any feature
+    want = estimator.fit(assembler.transform(df))
+    got = estimator.fit(assembler.transform(spark.createDataFrame(points.tolist(), [*features, "y"])))
+    assert got.intercept == pytest.approx(want.intercept, rel=1e-6)
+    assert np.allclose(got.coefficients.toArray(), want.coefficients.toArray(), rtol=1e-6, atol=1e-8)
+
+
+def test_search_scores_every_row_once_and_agrees_with_least_squares(spark, planted):
+    df, X, y, fold = planted
+    features = ["x1", "x2", "x3"]
+    families = {k: v for k, v in automl.default_families("y").items() if k in ("linear", "decision_tree")}
+    found = automl.run_search(df, df, features, "y", "fold", families)
+    errors = []
+    for k in range(5):
+        ref = lstsq(X[:, :3][fold != k], y[fold != k])
+        errors.append(np.mean((y[fold == k] - np.c_[np.ones((fold == k).sum()), X[:, :3][fold == k]] @ ref) ** 2))
+    linear = automl.leaderboard(found).where("family = 'linear'").first()
+    assert found.oof.count() == len(y)
+    assert linear.cv_rmse == pytest.approx(np.mean(errors) ** 0.5, rel=1e-9)

@@ -13,6 +13,28 @@ def hash_words(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=np.uint64, count=len(words))
 
 
+BLANK = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
+LETTERS = hash_words([bytes([i]) for i in range(256)])
+
+
+def hash_text_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every blank-separated word of some texts, and the number of words of each text.
+
+    Faster than ``hash_words`` on many short words; its hashes are others.
+    """
+    joined = np.frombuffer(b"".join(text + b" " for text in texts), np.uint8)
+    at = np.flatnonzero(~BLANK[joined])
+    if not len(at):
+        return np.empty(0, np.uint64), np.zeros(len(texts), np.int64)
+    first = np.flatnonzero(np.diff(at, prepend=-2) > 1)
+    place = at - np.repeat(at[first], np.diff(first, append=len(at)))
+    words = np.add.reduceat(LETTERS[joined[at]] * powers(BASE, place.max() + 1)[place], first)
+    words ^= words >> np.uint64(31)
+    words *= np.uint64(0xBF58476D1CE4E5B9)
+    upto = np.searchsorted(at[first], np.cumsum([len(text) + 1 for text in texts]))
+    return words ^ (words >> np.uint64(29)), np.diff(upto, prepend=0)
+
+
 def powers(base: int, n: int) -> np.ndarray:
     values = np.full(n, base, dtype=np.uint64)
     values[:1] = 1

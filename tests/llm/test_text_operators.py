@@ -5,6 +5,7 @@ import math
 import random
 import re
 from collections import Counter
+from pathlib import Path
 from re._constants import ASSERT_NOT, BRANCH, IN, LITERAL, MAX_REPEAT, MIN_REPEAT, RANGE, SUBPATTERN
 from re._parser import parse
 
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 
 from pricewatch.llm import (decontamination, language_model, license_rules, license_scan, link_graph, quality_rules,
                             relative_parse, simhash, suffix_array)
+from pricewatch.llm.word_hashes import hash_text_words
+from pricewatch.sources import storage
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -402,3 +405,27 @@ def test_every_word_of_the_training_half_counts(spark, common):
     assert len(found) == 80
     for r in found:
         assert r.perplexity == pytest.approx(expected(texts[r.id]), rel=1e-6)
+
+
+def test_equal_words_have_equal_hashes_wherever_they_stand():
+    texts = [b"", b" b\xc3\xa9  a\n", b"\t", b"ab ba a b\xc3\xa9" + b" x" * 3, b"y" * 5000 + b" " + b"y" * 4999]
+    hashes, n_words = hash_text_words(texts)
+    words = [word for text in texts for word in text.split()]
+    assert n_words.tolist() == [len(text.split()) for text in texts]
+    assert len(set(hashes.tolist())) == len(set(words)) == len(set(zip(words, hashes.tolist())))
+
+
+def test_a_model_in_parts_scores_alike_and_leaves_only_scores_on_disk(spark):
+    rng = random.Random(6)
+    texts = {i: " ".join(prose(rng, 300, 90)) for i in range(40)} | {40: None, 41: " "}
+    corpus = spark.createDataFrame([(i, t, "en") for i, t in texts.items()] * 2, "doc_id long, text string, lang string")
+    trusted = spark.createDataFrame([(i,) for i in range(30)], "id long")
+    half = {r.id for r in trusted.where(F.pmod(F.xxhash64("id", F.lit(7)), F.lit(2)) == 0).collect()}
+    expected = kneser_ney([texts[i] for i in half] * 2)
+    folder = Path(storage.shared_root(spark).removeprefix("file:")) / "pricewatch"
+    before = set(folder.glob("*/*"))
+    found = language_model.judge_documents(corpus, trusted, common=100, part_bytes=1 << 14).collect()
+    assert len(found) == 84
+    for r in found:
+        assert r.perplexity == (pytest.approx(expected(texts[r.id]), rel=1e-6) if r.id < 40 else None)
+    assert {path.parent.name for path in set(folder.glob("*/*")) - before} == {"perplexity"}
